@@ -348,3 +348,168 @@ def revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> Da
 def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced unusually for their product under a median/MAD model."""
     return approx.price_anomaly_model(_loaded(spark, data_dir))
+
+
+# ------------------------------------------------------------------ writers
+
+
+def _stores(spark: SparkSession, data_dir: str, name: str):
+    """Fresh table locations under the shared work folder, starting from the given tables.
+
+    The stored sales table, rejects and run log of ``data_dir`` are registered
+    as the first version or part of each location (by path, without copying),
+    so a job's writes never touch the folder it was given.
+    """
+    from salesflow.plans.etl import Stores
+    from salesflow.plans.load import new_rejects, new_run_log
+    from salesflow.plans.store import VersionedTable
+    from salesflow.session import work_path
+
+    root = work_path(spark, name)
+    stores = Stores(
+        VersionedTable(spark, f"{root}/ventas"),
+        new_rejects(spark, f"{root}/ventas_rejected"),
+        new_run_log(spark, f"{root}/etl_log"),
+    )
+    stores.ventas.register(tables.table_path(data_dir, "ventas_loaded"))
+    stores.rejected.register(tables.table_path(data_dir, "ventas_rejected"))
+    stores.log.register(tables.table_path(data_dir, "etl_log"))
+    return stores
+
+
+def _run_time(run_time: dt.datetime | None) -> dt.datetime:
+    return run_time or dt.datetime.now(dt.timezone.utc)
+
+
+def full_refresh_load(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Replace the sales table with the feed's conformed rows; returns the table read back."""
+    from salesflow.plans.etl import EmptyFeedError, new_execution_id
+    from salesflow.plans.load import full_refresh_load as refresh
+    from salesflow.plans.load import reject_append as append_rejects
+
+    feed = _feed(spark, data_dir)
+    if feed.isEmpty():
+        raise EmptyFeedError("the sales feed has no rows")
+    stores = _stores(spark, data_dir, "full_refresh_load")
+    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    run_time = _run_time(run_time)
+    execution_id = new_execution_id()
+    refresh(stores.ventas, conform.conformed_rows(fitted), run_time, execution_id)
+    append_rejects(stores.rejected, conform.turned_away_rows(fitted), execution_id, run_time)
+    return stores.ventas.read()
+
+
+def reject_append(spark: SparkSession, data_dir: str, execution_id: str | None = None,
+                  run_time: dt.datetime | None = None) -> DataFrame:
+    """Append the feed's rejects to the rejects table; returns the table afterwards."""
+    from salesflow.plans.etl import new_execution_id
+    from salesflow.plans.load import reject_append as append_rejects
+
+    stores = _stores(spark, data_dir, "reject_append")
+    append_rejects(stores.rejected, clean_sales_rejects(spark, data_dir), execution_id or new_execution_id(),
+                   _run_time(run_time))
+    return stores.rejected.read()
+
+
+def etl_run(spark: SparkSession, data_dir: str, execution_id: str | None = None,
+            run_time: dt.datetime | None = None) -> DataFrame:
+    """The whole run over the feed; one row per stage with its counts."""
+    from salesflow.plans.etl import run_etl
+
+    stores = _stores(spark, data_dir, "etl_run")
+    return run_etl(spark, _feed(spark, data_dir), stores, execution_id, _run_time(run_time))
+
+
+def run_log_append(spark: SparkSession, data_dir: str, execution_id: str | None = None) -> DataFrame:
+    """The run log after one run over the feed."""
+    from salesflow.plans.etl import run_etl
+
+    stores = _stores(spark, data_dir, "run_log_append")
+    run_etl(spark, _feed(spark, data_dir), stores, execution_id)
+    return stores.log.read()
+
+
+def etl_main(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Command-line behaviour over the feed in ``data_dir``: exit status of a run."""
+    from salesflow.plans.etl import etl_main as main
+
+    stores = _stores(spark, data_dir, "etl_main")
+    return main(spark, tables.table_path(data_dir, "ventas_raw"), stores,
+                reader=lambda p: tables.read_feed(spark, data_dir))
+
+
+def etl_restart(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """A run stopped after writing (before publishing), then recovery; the table afterwards."""
+    from salesflow.plans.etl import RunStopped, restart_unfinished, run_etl
+
+    stores = _stores(spark, data_dir, "etl_restart")
+    feed = _feed(spark, data_dir)
+    run_time = _run_time(run_time)
+    try:
+        run_etl(spark, feed, stores, run_time=run_time, stop_at="LOAD_WRITTEN")
+    except RunStopped:
+        pass
+    restart_unfinished(spark, feed, stores, run_time=run_time)
+    return stores.ventas.read().drop("created_at", "updated_at")
+
+
+def retention_purge(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The sales table after deleting sales older than two years before ``as_of``."""
+    from salesflow.plans.maintenance import retention_purge as purge
+
+    stores = _stores(spark, data_dir, "retention_purge")
+    print(purge(stores.ventas, as_of))
+    return stores.ventas.read()
+
+
+def incremental_upsert_load(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The sales table after merging the feed's conformed rows by sale key."""
+    from salesflow.plans.maintenance import incremental_upsert
+
+    stores = _stores(spark, data_dir, "incremental_upsert_load")
+    incremental_upsert(stores.ventas, conform_schema(spark, data_dir), _run_time(run_time))
+    return stores.ventas.read()
+
+
+def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month-partitioned sales table after refreshing the feed's months."""
+    from salesflow.plans import maintenance
+    from salesflow.session import work_path
+
+    path = work_path(spark, "month_partition_refresh")
+    maintenance.write_month_partitioned(_loaded(spark, data_dir).select(*maintenance.LOAD_COLUMNS), path)
+    maintenance.refresh_months(conform_schema(spark, data_dir), path)
+    return maintenance.read_month_partitioned(spark, path)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale keys whose row counts differ between the stored table and a new load."""
+    from salesflow.plans.maintenance import snapshot_diff as diff
+
+    return diff(_loaded(spark, data_dir), conform_schema(spark, data_dir))
+
+
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the three report views over the stored table; rows and revenue of each."""
+    from salesflow.plans.maintenance import publish_report_views, report_view_summary
+
+    publish_report_views(spark, _loaded(spark, data_dir))
+    return report_view_summary(spark)
+
+
+def db_batch_load(spark: SparkSession, data_dir: str, url: str | None = None,
+                  table: str = "VENTAS") -> DataFrame:
+    """Load the conformed rows into a database table in committed batches; rows read back.
+
+    Without ``url`` the target is an in-memory embedded Derby database that
+    only this process sees.
+    """
+    import uuid
+
+    from salesflow.plans import jdbc
+
+    url = url or f"jdbc:derby:memory:salesflow_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    jdbc.ensure_sales_table(spark, url, table, props)
+    jdbc.batch_load(conform_schema(spark, data_dir), url, table, props)
+    return jdbc.read_back(spark, url, table, props)
