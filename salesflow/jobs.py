@@ -513,3 +513,65 @@ def db_batch_load(spark: SparkSession, data_dir: str, url: str | None = None,
     jdbc.ensure_sales_table(spark, url, table, props)
     jdbc.batch_load(conform_schema(spark, data_dir), url, table, props)
     return jdbc.read_back(spark, url, table, props)
+
+
+# ------------------------------------------------------------ delivered files
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV files (as raw lines) parsed into feed records by header name."""
+    from salesflow.sources.csv_lines import csv_scan as scan
+
+    return scan(tables.read_feed_lines(spark, data_dir))
+
+
+def csv_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV records whose field count differs from their header's."""
+    from salesflow.sources.csv_lines import ragged_rows
+
+    return ragged_rows(tables.read_feed_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _run_feed_stream(spark: SparkSession, data_dir: str, name: str):
+    from salesflow.session import work_path
+    from salesflow.streaming.feed_stream import FeedStreamLayout, start_feed_stream
+
+    layout = FeedStreamLayout(work_path(spark, name))
+    query = start_feed_stream(spark, data_dir, layout, glob="ventas_raw.parquet")
+    query.awaitTermination()
+    return layout
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean rows stored by the streaming ingestion of the feed."""
+    from salesflow.streaming.feed_stream import stored_clean
+
+    return stored_clean(spark, _run_feed_stream(spark, data_dir, "stream_feed_ingest"))
+
+
+def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time revenue and late-row counts from the streamed feed."""
+    from salesflow.streaming.feed_stream import monthly_revenue
+
+    return monthly_revenue(spark, _run_feed_stream(spark, data_dir, "stream_monthly_revenue"))
+
+
+def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per rule from the streamed feed."""
+    from salesflow.streaming.feed_stream import reject_counts
+
+    return reject_counts(spark, _run_feed_stream(spark, data_dir, "stream_reject_counts"))
+
+
+def stream_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV files ingested once each, with their record counts."""
+    from salesflow.session import work_path
+    from salesflow.streaming.feed_stream import FeedStreamLayout
+    from salesflow.streaming.file_once import ingested_files, start_file_stream
+
+    layout = FeedStreamLayout(work_path(spark, "stream_file_once"))
+    start_file_stream(spark, data_dir, layout, glob="feed_lines.parquet").awaitTermination()
+    return ingested_files(spark, layout)
