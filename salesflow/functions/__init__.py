@@ -1,16 +1,26 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
-from salesflow.functions.dates import epoch_millis, parse_sale_date
-from salesflow.functions.numbers import round_cents_half_even, to_number
+from salesflow.functions.dates import (
+    canonical_date_text,
+    epoch_millis,
+    split_canonical,
+    timestamp_from_parts,
+    within_year_range,
+)
+from salesflow.functions.numbers import decimal_text_value, finite, round_cents_half_even
 from salesflow.functions.text import null_tokens_to_null, report_key, strip_ws, title_case
 
 __all__ = [
+    "canonical_date_text",
+    "decimal_text_value",
     "epoch_millis",
+    "finite",
     "null_tokens_to_null",
-    "parse_sale_date",
     "report_key",
     "round_cents_half_even",
+    "split_canonical",
     "strip_ws",
+    "timestamp_from_parts",
     "title_case",
-    "to_number",
+    "within_year_range",
 ]

@@ -1,9 +1,19 @@
 """Sale-date parsing over the several formats that delivered feeds use.
 
-Everything is a built-in expression, so the parse stays inside whole-stage
-code generation; the formats are regular expressions over the trimmed text and
-each branch builds the value with ``try_make_timestamp_ntz``, which yields null
-for dates that do not exist (31 February, month 13).
+The parse is two cheap passes of built-in expressions:
+
+1. :func:`canonical_date_text` rewrites every accepted layout into one
+   canonical text ``K|year|a|b|hour|minute|second|fraction`` with a chain of
+   anchored ``regexp_replace`` calls (a value matches at most one layout;
+   anything else is left as it was and later gives null). ``K`` is ``I`` when
+   ``a`` is the month and ``b`` the day, and ``A`` for the ambiguous
+   ``d/M/yyyy`` and ``d-M-yyyy`` layouts.
+2. :func:`timestamp_from_parts` builds the value from the split text with
+   ``try_make_timestamp_ntz``, which yields null for dates that do not exist.
+
+Callers stage the canonical text and its split as columns of their own (see
+:func:`salesflow.operators.cleaning.parse_dates`), so each is computed once
+per row instead of once per use.
 """
 
 from __future__ import annotations
@@ -11,13 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.functions.text import strip_ws
-
 # yyyy-M-d, then optionally ' ' or 'T' and H:mm[:ss[.fraction]], then optionally
 # 'Z' or a UTC offset, which is dropped (the written wall time is kept).
 ISO_DATE = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:[ T](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6})\d*)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 SLASH_YMD = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
 COMPACT_YMD = r"^(\d{4})(\d{2})(\d{2})$"
@@ -28,60 +36,51 @@ MIN_YEAR = 1677
 MAX_YEAR = 2262
 
 
-def _grp(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx)
-
-
-def _int(c: Column) -> Column:
-    return c.cast("int")
-
-
-def _make(y: Column, m: Column, d: Column, hh: Column | None = None, mi: Column | None = None,
-          sec: Column | None = None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        y, m, d,
-        hh if hh is not None else zero,
-        mi if mi is not None else zero,
-        sec if sec is not None else F.lit(0).cast("decimal(8,6)"),
-    )
-
-
-def _iso(s: Column) -> Column:
-    y, m, d = (_int(_grp(s, ISO_DATE, i)) for i in (1, 2, 3))
-    hh_txt, mi_txt, ss_txt, frac_txt = (_grp(s, ISO_DATE, i) for i in (4, 5, 6, 7))
-    hh = F.when(hh_txt == "", 0).otherwise(_int(hh_txt))
-    mi = F.when(mi_txt == "", 0).otherwise(_int(mi_txt))
-    ss = F.when(ss_txt == "", 0).otherwise(_int(ss_txt))
-    micros = F.when(frac_txt == "", 0).otherwise(_int(F.rpad(F.substring(frac_txt, 1, 6), 6, "0")))
-    sec = (ss.cast("decimal(8,6)") + (micros.cast("decimal(8,6)") / F.lit(1000000))).cast("decimal(8,6)")
-    ok = (hh < 24) & (mi < 60) & (ss < 60)
-    return F.when(ok, _make(y, m, d, hh, mi, sec))
-
-
-def parse_sale_date(c: str | Column, day_first: bool = True) -> Column:
-    """Parse sale-date text into ``timestamp_ntz``; unreadable text gives null.
-
-    Accepted: ``yyyy-M-d`` with an optional time and offset, ``yyyy/M/d``,
-    ``yyyyMMdd``, and ``d/M/yyyy`` or ``d-M-yyyy``. The last two are read day
-    first and, only if that is no real date, month first; ``day_first=False``
-    swaps that preference. Years outside 1677-2262 give null.
-    """
-    s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    a = _int(_grp(s, DAY_MONTH_YEAR, 1))
-    b = _int(_grp(s, DAY_MONTH_YEAR, 3))
-    yy = _int(_grp(s, DAY_MONTH_YEAR, 4))
-    as_day_month = _make(yy, b, a)
-    as_month_day = _make(yy, a, b)
-    dmy = F.coalesce(as_day_month, as_month_day) if day_first else F.coalesce(as_month_day, as_day_month)
-    ts = (
-        F.when(s.rlike(ISO_DATE), _iso(s))
-        .when(s.rlike(SLASH_YMD), _make(*(_int(_grp(s, SLASH_YMD, i)) for i in (1, 2, 3))))
-        .when(s.rlike(COMPACT_YMD), _make(*(_int(_grp(s, COMPACT_YMD, i)) for i in (1, 2, 3))))
-        .when(s.rlike(DAY_MONTH_YEAR), dmy)
-    )
-    year = F.year(ts)
-    return F.when(year.between(MIN_YEAR, MAX_YEAR), ts).cast("timestamp_ntz")
+def canonical_date_text(s: Column) -> Column:
+    """Rewrite an accepted date layout into ``K|y|a|b|H|m|s|f`` (see module doc)."""
+    out = F.regexp_replace(s, ISO_DATE, "I|$1|$2|$3|$4|$5|$6|$7")
+    out = F.regexp_replace(out, SLASH_YMD, "I|$1|$2|$3||||")
+    out = F.regexp_replace(out, COMPACT_YMD, "I|$1|$2|$3||||")
+    out = F.regexp_replace(out, DAY_MONTH_YEAR, "A|$4|$1|$3||||")
+    return F.when(out.startswith("I|") | out.startswith("A|"), out)
+
+
+def split_canonical(text: Column) -> Column:
+    return F.split(text, r"\|")
+
+
+def _part(parts: Column, i: int) -> Column:
+    v = F.element_at(parts, i)
+    return F.when(v != "", v.cast("int"))
+
+
+def timestamp_from_parts(parts: Column, day_first: bool = True) -> Column:
+    """The ``timestamp_ntz`` of a split canonical text; null when it is no real moment."""
+    kind = F.element_at(parts, 1)
+    y, a, b = _part(parts, 2), _part(parts, 3), _part(parts, 4)
+    hh = F.coalesce(_part(parts, 5), F.lit(0))
+    mi = F.coalesce(_part(parts, 6), F.lit(0))
+    ss = F.coalesce(_part(parts, 7), F.lit(0))
+    frac = F.element_at(parts, 8)
+    micros = F.when(frac != "", F.rpad(frac, 6, "0").cast("int")).otherwise(F.lit(0))
+    sec = (ss.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    time_ok = (hh < 24) & (mi < 60) & (ss < 60)
+    zero_sec = F.lit(0).cast("decimal(8,6)")
+
+    def make(month: Column, day: Column, with_time: bool) -> Column:
+        if with_time:
+            return F.try_make_timestamp_ntz(y, month, day, hh, mi, sec)
+        return F.try_make_timestamp_ntz(y, month, day, F.lit(0), F.lit(0), zero_sec)
+
+    month_day = make(b, a, False)  # a is the day, b the month
+    day_month = make(a, b, False)  # a is the month, b the day
+    ambiguous = F.coalesce(month_day, day_month) if day_first else F.coalesce(day_month, month_day)
+    return F.when(kind == "I", F.when(time_ok, make(a, b, True))).when(kind == "A", ambiguous)
+
+
+def within_year_range(ts: Column) -> Column:
+    """The value when its year lies in 1677-2262, else null."""
+    return F.when(F.year(ts).between(MIN_YEAR, MAX_YEAR), ts).cast("timestamp_ntz")
 
 
 def epoch_millis(ts: str | Column) -> Column:

@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.functions.text import strip_ws
-
 # Plain decimal text: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent.
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
-def to_number(c: str | Column) -> Column:
-    """Convert text to double; malformed text and overflow give null.
+def decimal_text_value(stripped: Column) -> Column:
+    """Double of already-trimmed text when it is plain decimal text, else null.
 
     Spark's own cast also accepts ``NaN``, ``inf``, ``1d`` and hex floats, so
     only text matching :data:`DECIMAL_TEXT` is cast.
     """
-    s = strip_ws(F.col(c) if isinstance(c, str) else c)
-    v = F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
+
+
+def finite(v: Column) -> Column:
+    """The value unless it overflowed to an infinity."""
+    return F.when(F.abs(v) != F.lit(float("inf")), v)
 
 
 def round_cents_half_even(c: Column) -> Column:

@@ -123,27 +123,27 @@ def reject_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the feed (intended preset)."""
-    return clean_plan.clean_rows(clean_plan.annotate(_feed(spark, data_dir), INTENDED, with_flags=False))
+    return clean_plan.clean_rows(clean_plan.sale_groups(_feed(spark, data_dir), INTENDED, with_flags=False))
 
 
 def clean_sales_faithful(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows as the original job produces them ('nan' text, month-first dates)."""
-    return clean_plan.clean_rows(clean_plan.annotate(_feed(spark, data_dir), FAITHFUL, with_flags=False))
+    return clean_plan.clean_rows(clean_plan.sale_groups(_feed(spark, data_dir), FAITHFUL, with_flags=False))
 
 
 def clean_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the cleaning job sets aside, once per repeated bad row."""
-    return clean_plan.reject_rows(clean_plan.annotate(_feed(spark, data_dir), INTENDED, with_flags=False))
+    return clean_plan.reject_rows(clean_plan.sale_groups(_feed(spark, data_dir), INTENDED, with_flags=False))
 
 
 def clean_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job's counters and rejection rate."""
-    return clean_plan.cleaning_stats(clean_plan.annotate(_feed(spark, data_dir), INTENDED, with_flags=True))
+    return clean_plan.cleaning_stats(clean_plan.sale_groups(_feed(spark, data_dir), INTENDED, with_flags=True))
 
 
 def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: duplicates, rejects and clean rows."""
-    return clean_plan.file_quality(clean_plan.annotate(_feed(spark, data_dir), INTENDED, with_flags=False))
+    return clean_plan.file_quality(_feed(spark, data_dir), INTENDED)
 
 
 def _conformed(spark: SparkSession, data_dir: str):

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import (
+    canonical_date_text,
+    decimal_text_value,
+    finite,
     null_tokens_to_null,
-    parse_sale_date,
     round_cents_half_even,
+    split_canonical,
     strip_ws,
+    timestamp_from_parts,
     title_case,
-    to_number,
+    within_year_range,
 )
 from salesflow.schemas import DEFAULT_CLIENTE, DEFAULT_VENDEDOR, FEED_COLUMNS, TEXT_COLUMNS
 
@@ -76,13 +80,35 @@ def title_case_region(df: DataFrame, col: str = "region") -> DataFrame:
 
 
 def parse_dates(df: DataFrame, col: str = "fecha", day_first: bool = True) -> DataFrame:
-    """Parse the sale date text into ``timestamp_ntz``; unreadable text is null."""
-    return df.withColumn(col, parse_sale_date(col, day_first=day_first))
+    """Parse the sale date text into ``timestamp_ntz``; unreadable text is null.
+
+    Accepted: ``yyyy-M-d`` with an optional time (``H:mm`` or ``H:mm:ss`` with an
+    optional fraction) and an optional ``Z`` or UTC offset that is dropped,
+    ``yyyy/M/d``, ``yyyyMMdd``, and ``d/M/yyyy`` or ``d-M-yyyy`` read day first
+    (month first only when that is no real date; ``day_first=False`` swaps the
+    preference). Years outside 1677-2262 give null. Each stage is its own
+    column, so the trimmed text, its canonical form and the parts are each
+    computed once per row.
+    """
+    return (
+        df.withColumn("_date_text", canonical_date_text(strip_ws(F.col(col))))
+        .withColumn("_date_parts", split_canonical(F.col("_date_text")))
+        .withColumn("_date_ts", timestamp_from_parts(F.col("_date_parts"), day_first))
+        .withColumn(col, within_year_range(F.col("_date_ts")))
+        .drop("_date_text", "_date_parts", "_date_ts")
+    )
 
 
 def coerce_numeric(df: DataFrame, cols=("cantidad", "precio_unitario")) -> DataFrame:
-    """Convert plain decimal text to double; anything else becomes null."""
-    return df.withColumns({c: to_number(c) for c in _present(df, cols)})
+    """Convert plain decimal text to double; anything else becomes null.
+
+    After removing outer white space, only an optional sign, digits with an
+    optional point and fraction (or a point and digits) and an optional
+    exponent are numbers; a value too large for a double is null.
+    """
+    cols = _present(df, cols)
+    staged = df.withColumns({f"_num_{c}": decimal_text_value(strip_ws(F.col(c))) for c in cols})
+    return staged.withColumns({c: finite(F.col(f"_num_{c}")) for c in cols}).drop(*[f"_num_{c}" for c in cols])
 
 
 def abs_quantity(df: DataFrame, col: str = "cantidad", flag: str | None = None) -> DataFrame:

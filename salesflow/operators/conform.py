@@ -43,12 +43,16 @@ def _violations(typed: dict[str, Column]) -> list[tuple[str, Column]]:
 
 
 def annotate_conform(clean: DataFrame) -> DataFrame:
-    """Clean rows plus ``_conform_reason`` (null when the row fits) and typed columns."""
-    typed = _typed()
+    """Clean rows plus ``_conform_reason`` (null when the row fits) and typed columns.
+
+    The typed values and the reason text are staged as columns, so each is
+    computed once per row.
+    """
+    staged = clean.withColumns({f"_typed_{k}": v for k, v in _typed().items()})
+    typed = {k: F.col(f"_typed_{k}") for k in ("cantidad", "precio_unitario", "total")}
     reasons = F.concat_ws(", ", *[F.when(cond, F.lit(code)) for code, cond in _violations(typed)])
-    return clean.withColumn("_conform_reason", F.when(reasons != "", reasons)).withColumns(
-        {f"_typed_{k}": v for k, v in typed.items()}
-    )
+    staged = staged.withColumn("_reasons", reasons)
+    return staged.withColumn("_conform_reason", F.when(F.col("_reasons") != "", F.col("_reasons"))).drop("_reasons")
 
 
 def conformed_rows(annotated: DataFrame) -> DataFrame:

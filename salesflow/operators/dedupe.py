@@ -1,10 +1,9 @@
 """Removal of repeated sales, keeping the first row in file order.
 
 A window ``row_number() over (partition by key order by pos)`` would put every
-copy of a hot key into one task. Instead the groups are found with an
-aggregation, which combines map-side (a key holding a third of the rows still
-leaves each map task as one partial row), and the result is joined back on the
-unique position column, whose partitions are even whatever the data.
+copy of a hot key into one task. Instead groups are found with aggregations,
+which combine map-side: a key holding a third of the rows still leaves each
+map task as one partial row.
 """
 
 from __future__ import annotations
@@ -23,20 +22,14 @@ def duplicate_groups(df: DataFrame, key=DEDUPE_KEY, pos: str = "row_pos") -> Dat
     return df.groupBy(*key).agg(F.min(pos).alias("_first_pos"), F.count(F.lit(1)).alias("_group_rows"))
 
 
-def mark_first(df: DataFrame, key=DEDUPE_KEY, pos: str = "row_pos") -> DataFrame:
-    """Add ``_keep`` (the row is the first of its group) and ``_removed``.
+def keep_first(df: DataFrame, key=DEDUPE_KEY, pos: str = "row_pos") -> DataFrame:
+    """The first row (smallest ``pos``) of each group of equal keys, all columns kept.
 
-    ``_removed`` is the group size minus one on kept rows and null elsewhere.
+    One aggregation carries each group's first row as a struct; it combines
+    map-side, so a hot key never concentrates rows in one task.
     """
-    firsts = duplicate_groups(df, key, pos).select(
-        F.col("_first_pos").alias(pos), (F.col("_group_rows") - 1).alias("_removed")
-    )
-    return df.join(firsts, on=pos, how="left").withColumn("_keep", F.col("_removed").isNotNull())
-
-
-def dedupe_keep_first(df: DataFrame, key=DEDUPE_KEY, pos: str = "row_pos") -> DataFrame:
-    """The rows that survive de-duplication, all columns kept."""
-    return mark_first(df, key, pos).where("_keep").drop("_keep", "_removed")
+    cols = df.columns
+    return df.groupBy(*key).agg(F.min_by(F.struct(*cols), pos).alias("_first")).select("_first.*")
 
 
 def dedupe_summary(df: DataFrame, key=DEDUPE_KEY, pos: str = "row_pos") -> DataFrame:

@@ -1,7 +1,7 @@
 """The whole run: extract, transform and load under one execution id.
 
-The feed is read with a declared all-text schema; the annotated cleaning frame
-is checkpointed once to the shared checkpoint folder (so counters, clean rows
+The feed is read with a declared all-text schema; the grouped cleaning frame
+(one row per duplicate group) is checkpointed once to the shared checkpoint folder (so counters, clean rows
 and rejects come from one computation and survive lost executors); the sales
 table is replaced through a new version published only after its read-back
 count matches; rejects and turned-away rows are appended; every stage event is
@@ -72,17 +72,17 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
         log.start(stage)
         if stop_at == "TRANSFORM":
             raise RunStopped(stage)
-        annotated = clean_plan.annotate(feed, with_flags=False).checkpoint(eager=True)
-        counts = annotated.agg(
-            F.count_if(F.col("_keep") & F.col("_valid")).alias("clean"),
-            F.count_if(F.col("_keep") & ~F.col("_valid")).alias("rejected"),
-            F.count_if(~F.col("_keep")).alias("duplicates"),
+        groups = clean_plan.sale_groups(feed, with_flags=False).checkpoint(eager=True)
+        counts = groups.agg(
+            F.count_if("_valid").alias("clean"),
+            F.count_if(~F.col("_valid")).alias("rejected"),
+            F.sum("_removed").alias("duplicates"),
         ).first()
         log.complete(stage, counts["clean"], counts["rejected"])
 
         stage = "LOAD"
         log.start(stage)
-        fitted = annotate_conform(clean_plan.clean_rows(annotated))
+        fitted = annotate_conform(clean_plan.clean_rows(groups))
         path, written = stores.ventas.write_version(table_rows(conformed_rows(fitted), run_time))
         if stop_at == "LOAD_WRITTEN":
             raise RunStopped("LOAD_WRITTEN")
@@ -90,7 +90,7 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
         if stop_at == "LOAD_PUBLISHED":
             raise RunStopped("LOAD_PUBLISHED")
         turned_away = turned_away_rows(fitted)
-        all_rejects = clean_plan.reject_rows(annotated).unionByName(turned_away)
+        all_rejects = clean_plan.reject_rows(groups).unionByName(turned_away)
         n_turned = turned_away.count()
         try:
             reject_append(stores.rejected, all_rejects, execution_id, run_time)

@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 from salesflow.schemas import FEED_COLUMNS
 
 
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by one task, which would
+    leave the CPU-heavy parsing steps on one core. Large inputs already
+    arrive in many splits and are passed through untouched, so this never
+    adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,7 +48,7 @@ def read_feed(spark: SparkSession, data_dir: str, name: str = "ventas_raw") -> D
         cols.append(F.col("source_file").cast("string").alias("source_file"))
     for c in FEED_COLUMNS:
         cols.append((F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c))
-    return df.select(*cols)
+    return ensure_parallelism(df.select(*cols))
 
 
 def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +65,4 @@ def read_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
+    return ensure_parallelism(read_table(spark, data_dir, "feed_lines"))
