@@ -63,7 +63,8 @@ def timestamp_from_parts(parts: Column, day_first: bool = True) -> Column:
     ss = F.coalesce(_part(parts, 7), F.lit(0))
     frac = F.element_at(parts, 8)
     micros = F.when(frac != "", F.rpad(frac, 6, "0").cast("int")).otherwise(F.lit(0))
-    sec = (ss.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / F.lit(1000000)).cast("decimal(8,6)")
+    total_micros = (ss.cast("long") * 1_000_000 + micros).cast("decimal(14,0)")
+    sec = (total_micros / F.lit(1_000_000)).cast("decimal(8,6)")
     time_ok = (hh < 24) & (mi < 60) & (ss < 60)
     zero_sec = F.lit(0).cast("decimal(8,6)")
 
@@ -84,6 +85,16 @@ def within_year_range(ts: Column) -> Column:
 
 
 def epoch_millis(ts: str | Column) -> Column:
-    """Milliseconds since 1970-01-01 of a ``timestamp_ntz``, reading it as UTC."""
+    """Milliseconds since 1970-01-01 of a ``timestamp_ntz``, reading it as UTC.
+
+    Built from the value's own fields, so the session time zone plays no part.
+    """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    days = F.unix_date(ts.cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)  # seconds with their fraction
+    return (
+        days * 86_400_000
+        + F.hour(ts).cast("long") * 3_600_000
+        + F.minute(ts).cast("long") * 60_000
+        + F.floor(seconds * 1000).cast("long")
+    )

@@ -118,7 +118,7 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid prepared rows serialised as JSON objects."""
-    return _prepared(spark, data_dir).where(~is_valid()).select("row_pos", payload().alias("raw_data"))
+    return _prepared(spark, data_dir).where(~is_valid()).select("row_pos", payload(_feed(spark, data_dir).columns).alias("raw_data"))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

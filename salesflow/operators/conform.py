@@ -66,7 +66,7 @@ def turned_away_rows(annotated: DataFrame) -> DataFrame:
     """Rows that do not fit, as rejects: position, JSON copy and reason."""
     return annotated.where(F.col("_conform_reason").isNotNull()).select(
         "row_pos",
-        payload().alias("raw_data"),
+        payload(annotated.columns).alias("raw_data"),
         F.col("_conform_reason").alias("rejection_reason"),
     )
 

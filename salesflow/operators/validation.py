@@ -43,18 +43,24 @@ def reject_reasons(df: DataFrame) -> DataFrame:
     return df.where(~is_valid()).withColumn("rejection_reason", reason_text())
 
 
-def payload(date_col: str = "fecha", cols=FEED_COLUMNS) -> Column:
+def payload(present: list[str] | None = None, date_col: str = "fecha", cols=FEED_COLUMNS) -> Column:
     """JSON object of a prepared row; the date as epoch milliseconds (UTC wall time).
 
-    Null fields are written as JSON null so that every key is present.
+    Null fields are written as JSON null so that every key is present; a
+    column missing from the frame (``present`` lists the frame's columns) is
+    written as null too.
     """
-    fields = [
-        (epoch_millis(F.col(date_col).cast("timestamp_ntz")) if c == date_col else F.col(c)).alias(c)
-        for c in cols
-    ]
+    def value(c: str) -> Column:
+        if present is not None and c not in present:
+            return F.lit(None)
+        if c == date_col:
+            return epoch_millis(F.col(date_col).cast("timestamp_ntz"))
+        return F.col(c)
+
+    fields = [value(c).alias(c) for c in cols]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def reject_payload(df: DataFrame, out: str = "raw_data") -> DataFrame:
     """The invalid rows with their JSON copy."""
-    return df.where(~is_valid()).withColumn(out, payload())
+    return df.where(~is_valid()).withColumn(out, payload(df.columns))

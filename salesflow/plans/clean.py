@@ -65,14 +65,16 @@ def sale_groups(raw: DataFrame, options: CleaningOptions = INTENDED, with_flags:
 
 
 def clean_rows(groups: DataFrame) -> DataFrame:
-    """Kept, valid rows with the sale date truncated to a date."""
-    return groups.where("_valid").withColumn("fecha", F.col("fecha").cast("date")).select(*CLEAN_COLUMNS)
+    """Kept, valid rows with the sale date truncated to a date (a feed without
+    ``notas`` gets it as null)."""
+    cols = [F.col(c) if c in groups.columns else F.lit(None).cast("string").alias(c) for c in CLEAN_COLUMNS]
+    return groups.where("_valid").withColumn("fecha", F.col("fecha").cast("date")).select(*cols)
 
 
 def reject_rows(groups: DataFrame) -> DataFrame:
     """Kept, invalid rows: position, JSON copy of the prepared row and reasons."""
     return groups.where(~F.col("_valid")).select(
-        "row_pos", payload().alias("raw_data"), reason_text().alias("rejection_reason")
+        "row_pos", payload(groups.columns).alias("raw_data"), reason_text().alias("rejection_reason")
     )
 
 

@@ -83,7 +83,7 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
             f"{layout.part('clean')}/batch={batch_id}"
         )
         rejects = kept.where(~F.col("_valid")).select(
-            "row_pos", payload().alias("raw_data"), reason_text().alias("rejection_reason")
+            "row_pos", payload(kept.columns).alias("raw_data"), reason_text().alias("rejection_reason")
         )
         rejects.write.mode("overwrite").parquet(f"{layout.part('rejects')}/batch={batch_id}")
         late = F.datediff(file_day(), F.col("fecha")) > lateness_days
