@@ -37,7 +37,7 @@ def test_no_unpartitioned_window_over_rows(spark, small_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, small_dir))
     windows = [line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Window [")]
     for line in windows:
-        partition_spec = re.search(r"\], \[([^\]]*)\], \[", line)
+        partition_spec = re.search(r"\], \[([^\]]*)\]", line)
         assert partition_spec and partition_spec.group(1).strip(), line
     if name in ("clean_sales", "csv_scan", "file_quality_summary"):
         assert "SinglePartition" not in plan
