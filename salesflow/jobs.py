@@ -11,6 +11,7 @@ back; the library modules they call take explicit locations instead.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from salesflow.operators.validation import is_valid, payload, reason_text
 from salesflow.plans import clean as clean_plan
 from salesflow.sources import tables
 
+_log = logging.getLogger(__name__)
+
 # ---------------------------------------------------------------- feed steps
 
 
@@ -127,7 +130,7 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_sales_faithful(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean rows as the original job produces them ('nan' text, month-first dates)."""
+    """The clean rows as earlier loads produced them ('nan' text, month-first dates)."""
     return clean_plan.clean_rows(clean_plan.sale_groups(_feed(spark, data_dir), FAITHFUL, with_flags=False))
 
 
@@ -458,7 +461,7 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
     from salesflow.plans.maintenance import retention_purge as purge
 
     stores = _stores(spark, data_dir, "retention_purge")
-    print(purge(stores.ventas, as_of))
+    _log.info(purge(stores.ventas, as_of))
     return stores.ventas.read()
 
 

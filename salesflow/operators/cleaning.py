@@ -44,8 +44,8 @@ class CleaningOptions:
 # The cleaning the job was meant to do: missing text stays missing, so the
 # fill-in values apply, and ambiguous dates are read day first.
 INTENDED = CleaningOptions(null_text=None, day_first=True)
-# The cleaning as the original job behaves: missing text becomes the word
-# 'nan' and ambiguous dates are read month first.
+# Compatibility with earlier loads of the sales table: missing text becomes
+# the word 'nan' and ambiguous dates are read month first.
 FAITHFUL = CleaningOptions(null_text="nan", day_first=False)
 
 

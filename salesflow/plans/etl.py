@@ -11,6 +11,7 @@ logged as it happens, and a failing stage is logged before the run fails.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from salesflow.plans.load import RunLogger, reject_append, table_rows
 from salesflow.plans.store import AppendTable, VersionedTable
 from salesflow.session import ensure_checkpoint_dir
 
+_log = logging.getLogger(__name__)
+
 STAGE_ROWS_SCHEMA = (
     "etapa string, estado string, registros_entrada bigint, registros_salida bigint, rechazados bigint"
 )
@@ -95,7 +98,7 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
         try:
             reject_append(stores.rejected, all_rejects, execution_id, run_time)
         except Exception as exc:  # the rejects are an audit aid; the load stands
-            print(f"warning: could not store the rejects of run {execution_id}: {exc}")
+            _log.warning("could not store the rejects of run %s: %s", execution_id, exc)
         log.complete(stage, loaded, n_turned)
     except RunStopped:
         raise

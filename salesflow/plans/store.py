@@ -45,22 +45,34 @@ class PublishError(RuntimeError):
 
 
 class _Manifest:
+    """The committed entries of one table, read once and then kept current by ``add``.
+
+    One writer per table is assumed; a second writer would fail on the
+    existing ``n=<seq>`` folder rather than overwrite an entry.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.folder = f"{self.root}/_manifest"
+        self._entries: list | None = None
 
     def entries(self) -> list:
         """Committed entries in sequence order (a small listing, read on the driver)."""
-        if not exists(self.spark, self.folder):
-            return []
-        return self.spark.read.schema(_MANIFEST_READ_SCHEMA).parquet(self.folder).orderBy("n").collect()
+        if self._entries is None:
+            if not exists(self.spark, self.folder):
+                self._entries = []
+            else:
+                rows = self.spark.read.schema(_MANIFEST_READ_SCHEMA).parquet(self.folder).orderBy("n").collect()
+                self._entries = [r.asDict() for r in rows]
+        return self._entries
 
     def add(self, path: str, rows: int | None, execution_id: str | None) -> int:
         seq = len(self.entries()) + 1
         now = dt.datetime.now(dt.timezone.utc)
         entry = self.spark.createDataFrame([(path, rows, execution_id, now)], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.folder}/n={seq:06d}")
+        self._entries.append({"path": path, "rows": rows, "execution_id": execution_id, "written_at": now, "n": seq})
         return seq
 
 
