@@ -244,12 +244,12 @@ def top_customers(df: DataFrame, k: int = 10) -> DataFrame:
     """The k customers with most revenue, ties at the cut included.
 
     The k-th largest revenue is found with a distributed top-k (per-partition
-    heaps merged), then only customers at or above it are ranked, so no task
-    ever holds more than k rows plus ties.
+    heaps merged) as a scalar subquery, then only customers at or above it are
+    ranked, so no task ever holds more than k rows plus ties.
     """
     totals = customer_totals(df)
-    cut = totals.orderBy(F.desc("total_ventas")).limit(k).agg(F.min("total_ventas").alias("_cut"))
-    top = totals.join(F.broadcast(cut), F.col("total_ventas") >= F.col("_cut")).drop("_cut")
+    cut = totals.orderBy(F.desc("total_ventas")).limit(k).agg(F.min("total_ventas")).scalar()
+    top = totals.where(F.col("total_ventas") >= cut)
     return top.select(
         "cliente_id",
         "total_ventas",

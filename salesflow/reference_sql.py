@@ -14,5 +14,15 @@ SQL_DIR = Path(__file__).parent / "operators" / "sql"
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name to DuckDB SQL text."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name to DuckDB SQL text.
+
+    Files whose name starts with ``_`` are shared fragments: ``{prepared_feed}``
+    in a query file stands for ``_prepared_feed.sql`` (the feed after every
+    row-level cleaning step, as common table expressions).
+    """
+    fragment = (SQL_DIR / "_prepared_feed.sql").read_text()
+    return {
+        p.stem: p.read_text().replace("{prepared_feed}", fragment)
+        for p in sorted(SQL_DIR.glob("*.sql"))
+        if not p.name.startswith("_")
+    }
