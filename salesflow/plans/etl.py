@@ -48,6 +48,31 @@ class Stores:
     log: AppendTable
 
 
+def open_stores(spark: SparkSession, root: str) -> Stores:
+    """The three tables of a sales store under ``root``: sales table, rejects and run log."""
+    from salesflow.plans.load import new_rejects, new_run_log
+
+    return Stores(
+        VersionedTable(spark, f"{root.rstrip('/')}/ventas"),
+        new_rejects(spark, f"{root.rstrip('/')}/ventas_rejected"),
+        new_run_log(spark, f"{root.rstrip('/')}/etl_log"),
+    )
+
+
+def ensure_tables(spark: SparkSession, root: str) -> Stores:
+    """Create the sales store's tables if absent; existing tables are left as they are.
+
+    A new sales table starts with an empty first version, so readers always
+    find a published version; the rejects and the run log start with no parts.
+    """
+    from salesflow.schemas import VENTAS_SCHEMA
+
+    stores = open_stores(spark, root)
+    if stores.ventas.current_path() is None:
+        stores.ventas.replace(spark.createDataFrame([], VENTAS_SCHEMA))
+    return stores
+
+
 def new_execution_id() -> str:
     return uuid.uuid4().hex[:8]
 

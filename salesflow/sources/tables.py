@@ -36,13 +36,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str = "ventas_raw") -> DataFrame:
-    """The raw sales feed with every feed field as text.
+    """The raw sales feed of ``data_dir`` with every feed field as text."""
+    return declared_feed(read_table(spark, data_dir, name))
 
-    The declared all-text projection guarantees that no type inference leaks
-    into values (leading zeros, digit-only dates); a feed without the optional
+
+def declared_feed(df: DataFrame) -> DataFrame:
+    """A raw feed projected to the declared all-text schema.
+
+    The declared projection guarantees that no type inference leaks into
+    values (leading zeros, digit-only dates); a feed without the optional
     ``notas`` column gets it as null.
     """
-    df = read_table(spark, data_dir, name)
     cols = [F.col("row_pos").cast("bigint").alias("row_pos")]
     if "source_file" in df.columns:
         cols.append(F.col("source_file").cast("string").alias("source_file"))

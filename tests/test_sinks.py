@@ -209,3 +209,27 @@ def test_empty_feed_is_an_error(spark, scratch, small_dir):
     assert stores.ventas.version() == 1
     with pytest.raises(Exception):
         clean_plan.cleaning_stats(clean_plan.sale_groups(empty)).collect()
+
+
+def test_ensure_tables_creates_once(spark, scratch):
+    from salesflow.plans.etl import ensure_tables
+
+    stores = ensure_tables(spark, f"{scratch}/store")
+    assert stores.ventas.read().count() == 0 and stores.ventas.version() == 1
+    again = ensure_tables(spark, f"{scratch}/store")
+    assert again.ventas.version() == 1 and again.rejected.read().count() == 0
+
+
+def test_command_line_exit_status(scratch, small_dir):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = [sys.executable, "-m", "salesflow", "--store", f"{scratch}/store", "--master", "local[2]", "--feed"]
+    ok = subprocess.run(run + [f"{small_dir}/ventas_raw.parquet"], cwd=repo, capture_output=True, text=True,
+                        timeout=600)
+    assert ok.returncode == 0 and ok.stdout.strip().endswith("COMPLETED 0")
+    missing = subprocess.run(run + [f"{scratch}/no_feed.parquet"], cwd=repo, capture_output=True, text=True,
+                             timeout=600)
+    assert missing.returncode == 1
