@@ -40,4 +40,23 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY fecha, producto, cantidad, precio_unitario, cliente_id ORDER BY row_pos) AS rn,
          count(*) OVER (PARTITION BY fecha, producto, cantidad, precio_unitario, cliente_id) AS group_rows
   FROM prepared
+),
+clean AS (
+  SELECT row_pos, fecha::DATE AS fecha, producto, categoria, cantidad, precio_unitario, total, cliente_id, region,
+         vendedor, notas
+  FROM ranked WHERE rn = 1 AND valido
+),
+fitted AS (
+  SELECT *, TRY_CAST(round(TRY_CAST(CAST(cantidad AS VARCHAR) AS DECIMAL(38,18)), 0) AS INTEGER) AS q_int, TRY_CAST(round(TRY_CAST(CAST(precio_unitario AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) AS p_dec,
+         TRY_CAST(round(TRY_CAST(CAST(total AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) AS t_dec
+  FROM clean
+),
+conformed AS (
+  SELECT row_pos, fecha, producto, categoria, q_int AS cantidad, p_dec AS precio_unitario, t_dec AS total,
+         cliente_id, region, vendedor
+  FROM fitted
+  WHERE categoria IS NOT NULL AND region IS NOT NULL AND q_int IS NOT NULL AND p_dec IS NOT NULL
+    AND t_dec IS NOT NULL AND coalesce(length(producto) <= 100, true) AND coalesce(length(categoria) <= 50, true)
+    AND coalesce(length(cliente_id) <= 20, true) AND coalesce(length(region) <= 50, true)
+    AND coalesce(length(vendedor) <= 100, true)
 )
