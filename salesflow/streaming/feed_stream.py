@@ -15,16 +15,16 @@ Spark replays a batch after a failure (the checkpoint records progress), the
 replay rewrites the same folders with the same content: each row is stored
 exactly once however the stream is cut into batches or restarted.
 
-The stored keys are partitioned by batch; at large scale they should be
-co-partitioned with the key (for example by sale month), so that the
-anti-join reads only the months a batch touches.
+The stored keys are partitioned by batch and by sale month, and a batch reads
+only the months it touches (late rows reach back a few months at most), so
+the anti-join never scans the whole key history.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.cleaning import INTENDED, CleaningOptions, prepare_feed
@@ -51,21 +51,34 @@ class FeedStreamLayout:
         return self.part("_checkpoint")
 
 
-def _seen_keys(spark: SparkSession, layout: FeedStreamLayout, batch_id: int) -> DataFrame | None:
+MONTH_KEY = "mes_clave"
+
+
+def _month_key() -> Column:
+    """Sale month of a key ('none' for a missing date): the stored keys' partition column."""
+    return F.coalesce(F.date_format("fecha", "yyyy-MM"), F.lit("none"))
+
+
+def _seen_keys(spark: SparkSession, layout: FeedStreamLayout, batch_id: int, months: list[str]) -> DataFrame | None:
+    """Keys stored by earlier batches, read only from the months this batch touches.
+
+    The keys are partitioned by sale month, so the filter prunes whole folders:
+    a batch reads the history of its own months, not the whole history.
+    """
     path = layout.part("keys")
-    if not exists(spark, path):
+    if not exists(spark, path) or not months:
         return None
-    return spark.read.parquet(path).where(F.col("batch") < batch_id).drop("batch")
+    seen = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col(MONTH_KEY).isin(months))
+    return seen.drop("batch")
 
 
 def _anti_join_keys(rows: DataFrame, seen: DataFrame | None, key=DEDUPE_KEY) -> DataFrame:
     if seen is None:
         return rows
     r, s = rows.alias("r"), seen.alias("s")
-    cond = None
+    cond = F.col(f"r.{MONTH_KEY}") == F.col(f"s.{MONTH_KEY}")
     for k in key:
-        c = F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}"))
-        cond = c if cond is None else cond & c
+        cond = cond & F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}"))
     return r.join(s, cond, "left_anti")
 
 
@@ -75,8 +88,12 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
     spark = batch.sparkSession
     prepared = prepare_feed(batch, options).persist()
     try:
-        firsts = prepared.groupBy(*DEDUPE_KEY).agg(F.min("row_pos").alias("row_pos"))
-        new_firsts = _anti_join_keys(firsts, _seen_keys(spark, layout, batch_id)).persist()
+        firsts = prepared.groupBy(*DEDUPE_KEY).agg(F.min("row_pos").alias("row_pos")).withColumn(
+            MONTH_KEY, _month_key()
+        ).persist()
+        # The months of one batch are bounded by the feed's calendar span.
+        months = [r[0] for r in firsts.select(MONTH_KEY).distinct().collect()]
+        new_firsts = _anti_join_keys(firsts, _seen_keys(spark, layout, batch_id, months)).persist()
         kept = prepared.join(new_firsts.select("row_pos"), "row_pos", "left_semi").withColumn("_valid", is_valid())
         clean = kept.where("_valid").withColumn("fecha", F.col("fecha").cast("date"))
         clean.select(*CLEAN_COLUMNS, "source_file").write.mode("overwrite").parquet(
@@ -97,8 +114,11 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
         codes.groupBy("codigo").agg(F.count(F.lit(1)).alias("filas")).write.mode("overwrite").parquet(
             f"{layout.part('reject_codes')}/batch={batch_id}"
         )
-        new_firsts.select(*DEDUPE_KEY).write.mode("overwrite").parquet(f"{layout.part('keys')}/batch={batch_id}")
+        new_firsts.select(*DEDUPE_KEY, MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
+            f"{layout.part('keys')}/batch={batch_id}"
+        )
         new_firsts.unpersist()
+        firsts.unpersist()
     finally:
         prepared.unpersist()
 
