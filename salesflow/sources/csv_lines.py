@@ -28,26 +28,32 @@ BOM = "\ufeff"  # byte-order mark that some delivered files start with
 DEFAULT_CHUNK_LINES = 4096
 
 
-def _prefix(lines: DataFrame, value: str, out: str, file_col: str, chunk_lines: int, how: str = "sum") -> DataFrame:
-    """Inclusive prefix aggregate of ``value`` over each file's lines in order.
+def _prefix(lines: DataFrame, specs: list[tuple[str, str, str]], file_col: str, chunk_lines: int) -> DataFrame:
+    """Inclusive prefix aggregates over each file's lines in ``line_no`` order.
 
-    ``how`` is ``sum`` or ``max``. Two levels: within a chunk, and across the
-    chunk totals of the file.
+    ``specs`` lists (value column, output column, ``sum`` or ``max``). Two
+    levels: within a chunk of lines (a window partitioned by file and chunk),
+    and across the chunk totals of the file (a window over one row per
+    chunk). Both windows and the join share the (file, chunk) partitioning.
     """
-    agg = F.sum if how == "sum" else F.max
-    chunk = F.floor(F.col("line_no") / chunk_lines)
-    with_chunk = lines.withColumn("_chunk", chunk)
-    totals = with_chunk.groupBy(file_col, "_chunk").agg(agg(value).alias("_t"))
+    aggs = {"sum": F.sum, "max": F.max}
+    with_chunk = lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk_lines))
+    totals = with_chunk.groupBy(file_col, "_chunk").agg(
+        *[aggs[how](value).alias(f"_t_{out}") for value, out, how in specs]
+    )
     w_chunks = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(file_col, "_chunk", agg("_t").over(w_chunks).alias("_carry"))
+    carried = totals.select(
+        file_col, "_chunk", *[aggs[how](f"_t_{out}").over(w_chunks).alias(f"_c_{out}") for _, out, how in specs]
+    )
     w_lines = Window.partitionBy(file_col, "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    inner = with_chunk.withColumn("_in", agg(value).over(w_lines))
+    inner = with_chunk.withColumns({f"_i_{out}": aggs[how](value).over(w_lines) for value, out, how in specs})
     joined = inner.join(carried, [file_col, "_chunk"], "left")
-    if how == "sum":
-        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.col("_in")
-    else:
-        combined = F.greatest(F.col("_carry"), F.col("_in"))
-    return joined.withColumn(out, combined).drop("_chunk", "_in", "_carry")
+    combined = {}
+    for _, out, how in specs:
+        carry, inside = F.col(f"_c_{out}"), F.col(f"_i_{out}")
+        combined[out] = (F.coalesce(carry, F.lit(0)) + inside) if how == "sum" else F.greatest(carry, inside)
+    temp = [f"_{p}_{out}" for _, out, _ in specs for p in ("c", "i")]
+    return joined.withColumns(combined).drop("_chunk", *temp)
 
 
 def _quotes(line: Column) -> Column:
@@ -58,14 +64,14 @@ def records(lines: DataFrame, file_col: str = "file_name", chunk_lines: int = DE
     """One row per CSV record: file, record index (0 is the header) and its text."""
     distinct_lines = lines.groupBy(file_col, "line_no").agg(F.min("line").alias("line"))
     q = distinct_lines.withColumn("_q", _quotes(F.col("line")).cast("long"))
-    q = _prefix(q, "_q", "_qcum", file_col, chunk_lines)
+    q = _prefix(q, [("_q", "_qcum", "sum")], file_col, chunk_lines)
     inside = ((F.col("_qcum") - F.col("_q")) % 2) == 1  # the line continues a quoted field
     marked = q.withColumn("_start", (~inside & (F.col("line") != "")).cast("int")).withColumn(
         "_keep", inside | (F.col("line") != "")
     ).where("_keep")
     marked = marked.withColumn("_start_line", F.when(F.col("_start") == 1, F.col("line_no")))
-    marked = _prefix(marked, "_start_line", "_rec_line", file_col, chunk_lines, how="max")
-    marked = _prefix(marked, "_start", "_rec_no", file_col, chunk_lines)
+    marked = _prefix(marked, [("_start_line", "_rec_line", "max"), ("_start", "_rec_no", "sum")], file_col,
+                     chunk_lines)
     grouped = marked.groupBy(file_col, "_rec_line").agg(
         F.min("_rec_no").alias("_rec_no"),
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
