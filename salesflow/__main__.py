@@ -27,8 +27,12 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     try:
-        stores = ensure_tables(spark, args.store)
-        status = etl_main(spark, args.feed, stores, reader=lambda path: declared_feed(spark.read.parquet(path))).first()
+        status = etl_main(
+            spark,
+            args.feed,
+            lambda: ensure_tables(spark, args.store),
+            reader=lambda path: declared_feed(spark.read.parquet(path)),
+        ).first()
         print(f"{status['estado']} {status['codigo_salida']}")
         return int(status["codigo_salida"])
     finally:

@@ -436,8 +436,7 @@ def etl_main(spark: SparkSession, data_dir: str) -> DataFrame:
     """Command-line behaviour over the feed in ``data_dir``: exit status of a run."""
     from salesflow.plans.etl import etl_main as main
 
-    stores = _stores(spark, data_dir, "etl_main")
-    return main(spark, tables.table_path(data_dir, "ventas_raw"), stores,
+    return main(spark, tables.table_path(data_dir, "ventas_raw"), lambda: _stores(spark, data_dir, "etl_main"),
                 reader=lambda p: tables.read_feed(spark, data_dir))
 
 

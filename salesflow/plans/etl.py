@@ -138,11 +138,13 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
     return spark.createDataFrame(rows, STAGE_ROWS_SCHEMA)
 
 
-def etl_main(spark: SparkSession, feed_path: str, stores: Stores, reader=None) -> DataFrame:
+def etl_main(spark: SparkSession, feed_path: str, stores, reader=None) -> DataFrame:
     """Command-line behaviour: check the feed, run, and report an exit status.
 
     Returns one row (estado, codigo_salida): COMPLETED 0, FAILED 1 (missing or
     empty feed, or any stage failing), FAILED 130 when cancelled by the user.
+    ``stores`` may be a function that opens them, called only once the feed is
+    known to exist, so a missing feed touches no table.
     """
     from salesflow.session import exists
 
@@ -152,6 +154,8 @@ def etl_main(spark: SparkSession, feed_path: str, stores: Stores, reader=None) -
     if not exists(spark, feed_path):
         return status("FAILED", 1)
     try:
+        if callable(stores):
+            stores = stores()
         feed = reader(feed_path) if reader else spark.read.parquet(feed_path)
         run_etl(spark, feed, stores)
     except KeyboardInterrupt:

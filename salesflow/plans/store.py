@@ -166,11 +166,11 @@ class AppendTable:
 
     def append(self, df: DataFrame, execution_id: str | None = None) -> int:
         """Append rows as a new part; returns the rows appended (0 writes nothing)."""
-        path = f"{self.root}/part{len(self.parts()) + 1:06d}_{uuid.uuid4().hex[:8]}"
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-        written = _write_counted(ordered, path)
-        if written == 0:
+        if ordered.isEmpty():
             return 0
+        path = f"{self.root}/part{len(self.parts()) + 1:06d}_{uuid.uuid4().hex[:8]}"
+        written = _write_counted(ordered, path)
         read_back = self.spark.read.parquet(path).count()
         if read_back != written:
             raise PublishError(f"read back {read_back} rows from {path}, wrote {written}; not appended")

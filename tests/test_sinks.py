@@ -233,3 +233,20 @@ def test_command_line_exit_status(scratch, small_dir):
     missing = subprocess.run(run + [f"{scratch}/no_feed.parquet"], cwd=repo, capture_output=True, text=True,
                              timeout=600)
     assert missing.returncode == 1
+
+
+def test_missing_feed_touches_no_table(spark, scratch):
+    from salesflow.plans.etl import etl_main
+
+    opened = []
+    out = etl_main(spark, f"{scratch}/missing.parquet", lambda: opened.append(1)).first()
+    assert (out["estado"], out["codigo_salida"]) == ("FAILED", 1) and opened == []
+
+
+def test_empty_append_writes_nothing(spark, scratch):
+    import os
+
+    rej = new_rejects(spark, f"{scratch}/rejected")
+    empty = spark.createDataFrame([], "row_pos long, raw_data string, rejection_reason string")
+    assert reject_append(rej, empty, "run00003", RUN_TIME) == 0
+    assert rej.parts() == [] and not os.path.exists(f"{scratch}/rejected")
