@@ -288,6 +288,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_segments(_loaded(spark, data_dir))
 
 
+def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean recency, frequency and spend of each customer segment."""
+    return customers.segment_profile(customer_segments(spark, data_dir))
+
+
 def price_outliers(spark: SparkSession, data_dir: str, umbral: float = 50.0) -> DataFrame:
     return approx.price_outliers(_loaded(spark, data_dir), umbral)
 

@@ -101,3 +101,8 @@ def test_price_anomalies_are_far_from_their_median(spark, data_dir):
             assert r["puntaje"] > 3.5
         else:
             assert float(r["precio_unitario"]) != r["mediana"]
+
+
+def test_segment_profile_sums_to_all_customers(spark, data_dir, loaded):
+    rows = jobs.customer_segment_profile(spark, data_dir).collect()
+    assert sum(r["clientes"] for r in rows) == loaded["cliente_id"].dropna().nunique()
