@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from salesflow.schemas import NULL_TOKENS, REPORT_COLLATION
 
-# Unicode white space plus the four information separators U+001C-U+001F,
-# the set that Python's str.strip() removes.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_OUTER_WS = r"(?U)\A" + _WS + r"+|" + _WS + r"+\z"
+# The characters removed from the ends of text: Unicode white space plus the
+# information separators U+001C-U+001F, i.e. every character for which
+# Python's str.isspace() holds (all lie below U+3001).
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 
 def _col(c: str | Column) -> Column:
@@ -24,8 +24,12 @@ def null_tokens_to_null(c: str | Column, tokens: list[str] | None = None) -> Col
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space, keeping inner text."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    """Remove leading and trailing Unicode white space, keeping inner text.
+
+    ``btrim`` with an explicit character set trims by code point without a
+    regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: str | Column) -> Column:

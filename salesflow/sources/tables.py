@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from salesflow.schemas import FEED_COLUMNS
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
+def ensure_parallelism(df: DataFrame, *unique_cols: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A small table stored as one row group is read by one task, which would
-    leave the CPU-heavy parsing steps on one core. Large inputs already
+    leave the CPU-heavy parsing steps on one core. Rows are hash-partitioned
+    on columns that identify them (even partitions, and deterministic without
+    the local sort a round-robin repartition needs). Large inputs already
     arrive in many splits and are passed through untouched, so this never
     adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *unique_cols) if unique_cols else df.repartition(cores)
     return df
 
 
@@ -52,7 +54,7 @@ def declared_feed(df: DataFrame) -> DataFrame:
         cols.append(F.col("source_file").cast("string").alias("source_file"))
     for c in FEED_COLUMNS:
         cols.append((F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c))
-    return ensure_parallelism(df.select(*cols))
+    return ensure_parallelism(df.select(*cols), "row_pos")
 
 
 def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +71,4 @@ def read_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensure_parallelism(read_table(spark, data_dir, "feed_lines"))
+    return ensure_parallelism(read_table(spark, data_dir, "feed_lines"), "file_name", "line_no")
