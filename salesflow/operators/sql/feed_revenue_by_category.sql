@@ -6,6 +6,6 @@ WITH opts AS (SELECT false AS faithful),
   FROM conformed GROUP BY lower(strip_accents(rtrim(categoria)))
 )
 SELECT categoria, n::BIGINT AS total_transacciones, u::BIGINT AS unidades_vendidas, s::DECIMAL(22,2) AS total_ventas,
-       ((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) / 1000000 AS ticket_promedio,
+       (((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) * 0.000001::DECIMAL(7,6))::DECIMAL(16,6) AS ticket_promedio,
        d0 AS primera_venta, d1 AS ultima_venta
 FROM g ORDER BY total_ventas DESC

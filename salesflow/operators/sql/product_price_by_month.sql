@@ -6,5 +6,5 @@ WITH g AS (
 )
 SELECT producto, anio::INT AS anio, mes::INT AS mes, n::BIGINT AS filas,
        lo::DECIMAL(10,2) AS precio_min, hi::DECIMAL(10,2) AS precio_max,
-       ((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) / 1000000 AS precio_medio
+       (((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) * 0.000001::DECIMAL(7,6))::DECIMAL(14,6) AS precio_medio
 FROM g ORDER BY 1, 2, 3

@@ -5,5 +5,5 @@ WITH g AS (
 )
 SELECT anio::INT AS anio, mes::INT AS mes, strftime(make_date(anio, mes, 1), '%Y-%m') AS periodo,
        n::BIGINT AS total_transacciones, s::DECIMAL(22,2) AS total_ventas,
-       ((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) / 1000000 AS ticket_promedio
+       (((CAST(s * 100 AS HUGEINT) * 20000 + n) // (2 * n))::DECIMAL(38,0) * 0.000001::DECIMAL(7,6))::DECIMAL(16,6) AS ticket_promedio
 FROM g ORDER BY anio DESC, mes DESC
