@@ -164,12 +164,23 @@ class AppendTable:
         value = self.read().agg(F.max("id")).first()[0]
         return int(value or 0)
 
-    def append(self, df: DataFrame, execution_id: str | None = None) -> int:
-        """Append rows as a new part; returns the rows appended (0 writes nothing)."""
+    def append(self, df: DataFrame, execution_id: str | None = None, known_rows: int | None = None) -> int:
+        """Append rows as a new part; returns the rows appended (0 writes nothing).
+
+        The part is listed only after the rows read back equal the rows
+        written. ``known_rows`` is for small frames built on the driver (such
+        as one run-log event), whose size is known, to skip those checks.
+        """
         ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+        path = f"{self.root}/part{len(self.parts()) + 1:06d}_{uuid.uuid4().hex[:8]}"
+        if known_rows is not None:
+            if known_rows == 0:
+                return 0
+            ordered.coalesce(1).write.mode("errorifexists").parquet(path)
+            self._manifest.add(path, known_rows, execution_id)
+            return known_rows
         if ordered.isEmpty():
             return 0
-        path = f"{self.root}/part{len(self.parts()) + 1:06d}_{uuid.uuid4().hex[:8]}"
         written = _write_counted(ordered, path)
         read_back = self.spark.read.parquet(path).count()
         if read_back != written:
