@@ -37,7 +37,8 @@ def title_case(c: str | Column) -> Column:
 
     Every other letter is lower-cased. The value is cut in front of each letter
     that follows a non-letter; each piece keeps its first character upper-cased
-    and the rest lower-cased.
+    and the rest lower-cased. Upper-casing uses the full Unicode mapping, so a
+    word-initial 'ß' becomes 'SS'.
     """
     pieces = F.split(_col(c), r"(?<=\P{L})(?=\p{L})")
     fixed = F.transform(
