@@ -213,78 +213,97 @@ def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count, units and revenue per sale day."""
     return reports.daily_revenue(_loaded(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count, units and revenue per sale day."""
     return reports.weekday_revenue(_loaded(spark, data_dir))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count, revenue and mean sale per day of the week (1 Monday .. 7 Sunday)."""
     return reports.monthly_growth(_loaded(spark, data_dir))
 
 
 def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with the previous calendar month's revenue and the change in percent."""
     return reports.revenue_running_total(_loaded(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with its year-to-date running total."""
     return reports.revenue_by_product(_loaded(spark, data_dir))
 
 
 def revenue_by_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and revenue per product group, largest revenue first."""
     return reports.revenue_by_salesperson(_loaded(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Salesperson groups ranked by revenue, with sales and distinct customers."""
     return reports.top_customers(_loaded(spark, data_dir), k)
 
 
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The k customer groups with the most revenue, ties at the cut included."""
     return reports.category_month_revenue(_loaded(spark, data_dir))
 
 
 def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and revenue per category group and month."""
     return reports.region_category_revenue(_loaded(spark, data_dir))
 
 
 def salesperson_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per region and category group, with each category's share of its region."""
     return reports.salesperson_region_share(_loaded(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salesperson group's revenue per region group and its share of the region."""
     return reports.revenue_reconciliation(_loaded(spark, data_dir))
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the category, region and monthly reports add up to the table's revenue."""
     return reports.category_spelling_variants(_loaded(spark, data_dir))
 
 
 def product_price_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category groups stored under several spellings, with every spelling."""
     return reports.product_price_by_month(_loaded(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest, highest and mean unit price per product group and month."""
     return reports.preview_rows(_loaded(spark, data_dir))
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten rows with the smallest id."""
     return reports.load_row_count(_loaded(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Row count of the stored sales table."""
     return customers.customer_rfm(_loaded(spark, data_dir), as_of)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return customers.customer_cohorts(_loaded(spark, data_dir))
 
 
 def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per first-purchase cohort and month offset."""
     return customers.active_customers_by_month(_loaded(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buying customers per month and how many bought for the first time."""
     return customers.customer_segments(_loaded(spark, data_dir))
 
 
@@ -294,18 +313,22 @@ def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, umbral: float = 50.0) -> DataFrame:
+    """Customers grouped into segments by recency, frequency and spend (k-means)."""
     return approx.price_outliers(_loaded(spark, data_dir), umbral)
 
 
 def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose unit price is more than ``umbral`` percent away from the product's median."""
     return approx.approx_customers_by_region(_loaded(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact sales and approximate distinct customers per region group."""
     return approx.approx_ticket_quantiles(_loaded(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the line total per category group."""
     return approx.approx_top_products(_loaded(spark, data_dir))
 
 
@@ -313,38 +336,47 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten product groups with the most units, from one aggregation pass."""
     return runlog.run_history(tables.read_run_log(spark, data_dir))
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary line per recorded run: outcome, timing and record counts."""
     return runlog.failed_runs(tables.read_run_log(spark, data_dir))
 
 
 def runs_to_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed stage events with their error."""
     return runlog.runs_to_restart(tables.read_run_log(spark, data_dir))
 
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that never finished loading, failed or stopped."""
     return runlog.stage_duration_stats(tables.read_run_log(spark, data_dir))
 
 
 def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, nearest-rank p50 and p95 and maximum duration per stage."""
     return runlog.duplicate_log_rows(tables.read_run_log(spark, data_dir))
 
 
 def rejection_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log rows written more than once, with their ids."""
     return runlog.rejection_rate_by_run(tables.read_run_log(spark, data_dir), tables.read_rejected(spark, data_dir))
 
 
 def reject_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejection rate per run and the rejects actually stored for it."""
     return rejects.reject_reason_breakdown(tables.read_rejected(spark, data_dir))
 
 
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rejection rule fired, in how many runs, and alone."""
     return rejects.recurring_rejects(tables.read_rejected(spark, data_dir))
 
 
 def reject_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows that came back in at least two runs."""
     return rejects.reject_payload_parse(tables.read_rejected(spark, data_dir))
 
 
