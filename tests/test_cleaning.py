@@ -149,3 +149,40 @@ def test_result_does_not_depend_on_partitioning(edge):
     a = clean_plan.clean_rows(clean_plan.sale_groups(edge)).orderBy("row_pos").collect()
     b = clean_plan.clean_rows(clean_plan.sale_groups(edge.repartition(5).sortWithinPartitions(F.rand(3))))
     assert a == b.orderBy("row_pos").collect()
+
+
+def test_hot_duplicate_key_holding_a_third_of_the_rows(spark, edge):
+    # Made-up rows for the test: 600 repeats of the first edge row, spread over 40 files.
+    hot = (
+        spark.range(600)
+        .select(
+            (F.col("id") + 1000).alias("row_pos"),
+            F.format_string("ventas_202403%02d_t0001.csv", (F.col("id") % 40) + 1).alias("source_file"),
+            *[F.lit(v).alias(c) for c, v in zip(COLS, EDGE_ROWS[0])],
+        )
+    )
+    filler = (
+        spark.range(1200)
+        .select(
+            (F.col("id") + 5000).alias("row_pos"),
+            F.lit("ventas_20240401_t0002.csv").alias("source_file"),
+            F.lit("2024-04-01").alias("fecha"),
+            F.concat(F.lit("Producto "), F.col("id").cast("string")).alias("producto"),
+            F.lit("Redes").alias("categoria"),
+            F.lit("1").alias("cantidad"),
+            F.lit("10.00").alias("precio_unitario"),
+            F.lit(None).cast("string").alias("total"),
+            F.lit("CLI-00009").alias("cliente_id"),
+            F.lit("Cusco").alias("region"),
+            F.lit("Eva").alias("vendedor"),
+        )
+    )
+    feed = edge.unionByName(hot).unionByName(filler)
+    s = stats_of(feed, INTENDED)
+    assert s["original_count"] == 1812
+    assert s["duplicates_removed"] == 2 + 600 and s["final_count"] == 6 + 1200 and s["rejected"] == 4
+    quality = {r["source_file"]: r for r in clean_plan.file_quality(feed).collect()}
+    assert sum(r["duplicadas"] for r in quality.values()) == 602
+    assert quality["ventas_20240301_t0001.csv"]["duplicadas"] == 15
+    clean = clean_plan.clean_rows(clean_plan.sale_groups(feed))
+    assert clean.where(F.col("producto") == "Laptop HP").collect()[0]["row_pos"] == 1
