@@ -148,5 +148,3 @@ ETL_LOG_SCHEMA = T.StructType(
         T.StructField("duration_seconds", T.DecimalType(10, 3), True),
     ]
 )
-
-STAGES = ["EXTRACT", "TRANSFORM", "LOAD"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,11 +70,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "salesflow", *parts, uuid.uuid4().hex[:12]])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the few callers that need an OS path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's file system client."""
     jvm = spark.sparkContext._jvm
@@ -83,6 +77,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
-
-def is_local_file(path: str) -> bool:
-    return os.path.exists(local_path(path))
