@@ -250,3 +250,11 @@ def test_empty_append_writes_nothing(spark, scratch):
     empty = spark.createDataFrame([], "row_pos long, raw_data string, rejection_reason string")
     assert reject_append(rej, empty, "run00003", RUN_TIME) == 0
     assert rej.parts() == [] and not os.path.exists(f"{scratch}/rejected")
+
+
+def test_audit_timestamps_are_one_run_time(spark, small_dir, conformed):
+    out = jobs.audit_timestamps(spark, small_dir, RUN_TIME)
+    rows = out.collect()
+    assert len(rows) == conformed.count()
+    assert {(r["created_at"], r["updated_at"]) for r in rows} == {(RUN_TIME, RUN_TIME)}
+    assert sorted(r["row_pos"] for r in rows) == sorted(r["row_pos"] for r in conformed.collect())
