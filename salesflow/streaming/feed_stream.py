@@ -103,7 +103,8 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
             "row_pos", payload(kept.columns).alias("raw_data"), reason_text().alias("rejection_reason")
         )
         rejects.write.mode("overwrite").parquet(f"{layout.part('rejects')}/batch={batch_id}")
-        late = F.datediff(file_day(), F.col("fecha")) > lateness_days
+        # A row is late only when its file's day is known and more than the bound after it.
+        late = F.coalesce(F.datediff(file_day(), F.col("fecha")) > lateness_days, F.lit(False))
         monthly = clean.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
             F.count_if(~late).alias("total_transacciones"),
             F.sum(F.when(~late, F.col("total"))).alias("total_ventas"),
