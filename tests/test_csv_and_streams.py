@@ -126,3 +126,23 @@ def test_file_stream_takes_each_file_once(spark, scratch, small_dir, parts):
     expected, ragged = brute_force_csv(lines)
     want = {n: (sum(1 for k in expected if k[0] == n), sum(1 for k in ragged if k[0] == n)) for n in names}
     assert got == want
+
+
+def test_csv_file_reader_multiline_and_long_rows(spark, scratch):
+    # Made-up file content for the test: a quoted line break, then a row with an extra field.
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "ventas_20240102_t0001.csv"), "w", encoding="utf-8") as f:
+        f.write("fecha,producto,categoria,cantidad,precio_unitario,total,cliente_id,region,vendedor,notas\n")
+        f.write('2024-01-02,Mouse,Accesorios,1,10.00,,CLI-1,Lima,Ana,"entrega\nen dos partes"\n')
+        f.write("2024-01-03,Teclado,Accesorios,2,20.00,,CLI-2,Lima,Ana,\n")
+    rows = read_feed_csv(spark, good, multi_line=True).orderBy("row_pos").collect()
+    assert [r["producto"] for r in rows] == ["Mouse", "Teclado"]
+    assert rows[0]["notas"] == "entrega\nen dos partes"
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "ventas_20240104_t0001.csv"), "w", encoding="utf-8") as f:
+        f.write("fecha,producto,categoria,cantidad,precio_unitario,total,cliente_id,region,vendedor,notas\n")
+        f.write("2024-01-04,Mouse,Accesorios,1,10.00,,CLI-1,Lima,Ana,nota,extra\n")
+    with pytest.raises(Exception):
+        read_feed_csv(spark, bad).collect()

@@ -258,3 +258,18 @@ def test_audit_timestamps_are_one_run_time(spark, small_dir, conformed):
     assert len(rows) == conformed.count()
     assert {(r["created_at"], r["updated_at"]) for r in rows} == {(RUN_TIME, RUN_TIME)}
     assert sorted(r["row_pos"] for r in rows) == sorted(r["row_pos"] for r in conformed.collect())
+
+
+def test_jdbc_failing_batch_rolls_back_alone(spark, conformed):
+    url = f"jdbc:derby:memory:f{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.ensure_sales_table(spark, url, "VENTAS", props)
+    ordered = [r["row_pos"] for r in conformed.select("row_pos").orderBy("row_pos").collect()]
+    bad_pos = ordered[1500]  # a row of the second batch breaks the table's NOT NULL rule
+    broken = conformed.withColumn("categoria", F.when(F.col("row_pos") == bad_pos, F.lit(None)).otherwise(F.col("categoria")))
+    with pytest.raises(Exception):
+        jdbc.batch_load(broken, url, "VENTAS", props)
+    stored = jdbc.read_back(spark, url, "VENTAS", props).count()
+    last_batch = len(ordered) % 1000
+    assert stored % 1000 in (0, last_batch) and stored <= len(ordered) - 1000
+    assert jdbc.read_back(spark, url, "VENTAS", props).where(F.col("categoria").isNull()).count() == 0
