@@ -54,20 +54,41 @@ def sales_by_category(df: DataFrame, key: str = "categoria") -> DataFrame:
     ).orderBy(F.desc("total_ventas"), key)
 
 
+def group_labels(df: DataFrame, col: str, label: str) -> DataFrame:
+    """Each distinct spelling of ``col`` with its group's label (smallest spelling).
+
+    The collation is applied once per distinct spelling (a window partitioned
+    by the collated key over the distinct spellings), so the rows themselves
+    are later grouped by plain string labels with hash aggregates.
+    """
+    spellings = df.select(col).distinct()
+    return spellings.withColumn(label, F.min(col).over(Window.partitionBy(report_key(col))))
+
+
+def _labelled(pre: DataFrame, col: str, label: str) -> DataFrame:
+    """``pre`` with the group label of ``col``; a null spelling gets a null label."""
+    labels = group_labels(pre, col, label).where(F.col(col).isNotNull())
+    return pre.join(labels, col, "left")
+
+
 def sales_by_region(df: DataFrame) -> DataFrame:
     """Per region group: sales, units, revenue, mean sale and distinct customers.
 
     Customers are compared under the same collation; null is not counted.
+    Rows are first aggregated per exact (region, customer) pair; regions and
+    customers are then replaced by their group labels, so the final counts
+    are hash aggregates over plain strings.
     """
     pre = df.groupBy("region", "cliente_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("cantidad").alias("_u"), F.sum("total").alias("_s")
     )
-    out = pre.groupBy(report_key("region").alias("_k")).agg(
+    pre = _labelled(_labelled(pre, "region", "_rl"), "cliente_id", "_cl")
+    out = pre.groupBy("_rl").agg(
         F.min("region").alias("region"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
         F.sum("_u").cast("bigint").alias("unidades_vendidas"),
         F.sum("_s").cast("decimal(22,2)").alias("total_ventas"),
-        F.count_distinct(report_key("cliente_id")).alias("clientes_unicos"),
+        F.count_distinct("_cl").alias("clientes_unicos"),
     )
     return out.select(
         "region",
