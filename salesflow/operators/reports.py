@@ -231,14 +231,17 @@ def salesperson_region_share(df: DataFrame) -> DataFrame:
 def revenue_by_salesperson(df: DataFrame) -> DataFrame:
     """Salesperson groups ranked by revenue (ties share a rank), with distinct customers.
 
-    The rank runs over the grouped result (one row per salesperson).
+    Salespeople and customers are grouped by labels computed once per
+    distinct spelling; null salespeople form one group labelled null. The
+    rank runs over the grouped result (one row per salesperson).
     """
     pre = df.groupBy("vendedor", "cliente_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
-    out = pre.groupBy(report_key("vendedor").alias("_k")).agg(
+    pre = _labelled(_labelled(pre, "vendedor", "_vl"), "cliente_id", "_cl")
+    out = pre.groupBy("_vl").agg(
         F.min("vendedor").alias("vendedor"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
         F.sum("_s").cast("decimal(22,2)").alias("total_ventas"),
-        F.count_distinct(report_key("cliente_id")).alias("clientes_unicos"),
+        F.count_distinct("_cl").alias("clientes_unicos"),
     )
     return out.select(
         "vendedor",
