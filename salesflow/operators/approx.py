@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions import report_key
+from salesflow.operators.reports import labelled
 
 
 def group_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
@@ -91,14 +92,19 @@ def price_anomaly_model(df: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def approx_customers_by_region(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sales and HyperLogLog++ distinct customers per region group."""
+    """Exact sales and HyperLogLog++ distinct customers per region group.
+
+    Customers enter the sketch as their group label (smallest spelling of
+    their collation group), so spellings of one customer hash alike.
+    """
     pre = df.groupBy("region", "cliente_id").agg(F.count(F.lit(1)).alias("_n"))
-    out = pre.groupBy(report_key("region").alias("_k")).agg(
+    pre = labelled(labelled(pre, "region", "_rl"), "cliente_id", "_cl")
+    out = pre.groupBy("_rl").agg(
         F.min("region").alias("region"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
-        F.approx_count_distinct(report_key("cliente_id"), rsd).cast("double").alias("clientes_aprox"),
+        F.approx_count_distinct("_cl", rsd).cast("double").alias("clientes_aprox"),
     )
-    return out.drop("_k").orderBy("region")
+    return out.drop("_rl").orderBy("region")
 
 
 def approx_ticket_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -65,7 +65,7 @@ def group_labels(df: DataFrame, col: str, label: str) -> DataFrame:
     return spellings.withColumn(label, F.min(col).over(Window.partitionBy(report_key(col))))
 
 
-def _labelled(pre: DataFrame, col: str, label: str) -> DataFrame:
+def labelled(pre: DataFrame, col: str, label: str) -> DataFrame:
     """``pre`` with the group label of ``col``; a null spelling gets a null label."""
     labels = group_labels(pre, col, label).where(F.col(col).isNotNull())
     return pre.join(labels, col, "left")
@@ -82,7 +82,7 @@ def sales_by_region(df: DataFrame) -> DataFrame:
     pre = df.groupBy("region", "cliente_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("cantidad").alias("_u"), F.sum("total").alias("_s")
     )
-    pre = _labelled(_labelled(pre, "region", "_rl"), "cliente_id", "_cl")
+    pre = labelled(labelled(pre, "region", "_rl"), "cliente_id", "_cl")
     out = pre.groupBy("_rl").agg(
         F.min("region").alias("region"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
@@ -236,7 +236,7 @@ def revenue_by_salesperson(df: DataFrame) -> DataFrame:
     rank runs over the grouped result (one row per salesperson).
     """
     pre = df.groupBy("vendedor", "cliente_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
-    pre = _labelled(_labelled(pre, "vendedor", "_vl"), "cliente_id", "_cl")
+    pre = labelled(labelled(pre, "vendedor", "_vl"), "cliente_id", "_cl")
     out = pre.groupBy("_vl").agg(
         F.min("vendedor").alias("vendedor"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
