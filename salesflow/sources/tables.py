@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from salesflow.schemas import FEED_COLUMNS
 
 
+# Largest number of tasks a small scan's split is spread over.
+SPREAD_PER_SPLIT = 16
+
+
 def ensure_parallelism(df: DataFrame, *unique_cols: str) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -24,8 +28,12 @@ def ensure_parallelism(df: DataFrame, *unique_cols: str) -> DataFrame:
     adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *unique_cols) if unique_cols else df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        # A split holds at most one file block, so more than a few tasks per
+        # split would only add scheduling overhead on a large cluster.
+        target = min(cores, SPREAD_PER_SPLIT * max(1, splits))
+        return df.repartition(target, *unique_cols) if unique_cols else df.repartition(target)
     return df
 
 
