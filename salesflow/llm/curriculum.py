@@ -61,9 +61,12 @@ def source_targets(sizes: DataFrame, schedules=SCHEDULES, budget: float = 1.5, m
 
 
 def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             schedules=SCHEDULES, budget: float = 1.5, max_repeats: int = 2) -> DataFrame:
+             schedules=SCHEDULES, budget: float = 1.5, max_repeats: int = 2, size_col: str | None = None) -> DataFrame:
     """Each row of ``df`` with what the mix takes of it.
 
+    A document's size is its number of words, or what ``size_col`` says; then ``df``
+    needs no texts.
+
     Columns: ``row`` (the input row as a struct), ``size``, ``source_size``,
     ``target`` (its source's) and ``passes``, an array with one struct
     ``taken, position`` for each time the source's stream reaches the row before
@@ -77,8 +80,9 @@ def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     """
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = F.shiftrightunsigned(F.xxhash64(F.col(f"`{id_col}`")), 1)
+    size = count_words(F.col(f"`{text_col}`")) if size_col is None else F.coalesce(F.col(f"`{size_col}`").cast("long"), F.lit(0))
     rows = df.select(F.struct("*").alias("row"), _source_key(F.col(f"`{source_col}`")).alias("key"),
-                     count_words(F.col(f"`{text_col}`")).alias("size"), place.alias("place"),
+                     size.alias("size"), place.alias("place"),
                      F.floor(place / F.lit(2.0 ** 63) * slices).alias("slice"))
     sliced = rows.groupBy("key", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(sliced.groupBy("key").agg(F.sum("slice_size").alias("source_size")),
@@ -121,8 +125,8 @@ def mix_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the mix takes of every document, beside its source's size and target."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
+    docs = read_documents(spark, data_dir).select("doc_id", "source", count_words(F.col("text")).alias("words"))
     taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["taken"])
     first = F.try_element_at("passes", F.lit(1))["position"]
-    return plan_mix(docs).select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
+    return plan_mix(docs, size_col="words").select(F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target",
                                  taken.alias("taken"), first.alias("position"))
