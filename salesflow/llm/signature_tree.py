@@ -124,7 +124,7 @@ def link_sets(sets: list[np.ndarray], percent: int, side: np.ndarray | None = No
     for i in range(len(sets)):
         compare(i, hub)
     labels = np.array([find(i) for i in range(len(sets))])
-    words = max(4, 1 << int(np.ceil(np.log2(max(map(len, sets)) / 16))))
+    words = 1 << max(2, (max(map(len, sets)) // 16).bit_length())
     parts = [np.arange(len(sets))] if side is None else [np.flatnonzero(side == s) for s in (0, 1)]
     trees = [SignatureTree([sets[i] for i in part], words) if len(part) else None for part in parts]
     for k in range(len(parts)):
