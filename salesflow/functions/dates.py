@@ -38,7 +38,8 @@ MAX_YEAR = 2262
 
 def canonical_date_text(s: Column) -> Column:
     """Rewrite an accepted date layout into ``K|y|a|b|H|m|s|f`` (see module doc)."""
-    out = F.regexp_replace(s, ISO_DATE, "I|$1|$2|$3|$4|$5|$6|$7")
+    # The bar separates the parts below, so text that holds one is no date.
+    out = F.regexp_replace(F.when(~F.contains(s, F.lit("|")), s), ISO_DATE, "I|$1|$2|$3|$4|$5|$6|$7")
     out = F.regexp_replace(out, SLASH_YMD, "I|$1|$2|$3||||")
     out = F.regexp_replace(out, COMPACT_YMD, "I|$1|$2|$3||||")
     out = F.regexp_replace(out, DAY_MONTH_YEAR, "A|$4|$1|$3||||")

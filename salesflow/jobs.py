@@ -218,92 +218,92 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales count, units and revenue per sale day."""
+    """Sales count, revenue and mean sale per day of the week (1 Monday .. 7 Sunday)."""
     return reports.weekday_revenue(_loaded(spark, data_dir))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales count, revenue and mean sale per day of the week (1 Monday .. 7 Sunday)."""
+    """Monthly revenue with the previous calendar month's revenue and the change in percent."""
     return reports.monthly_growth(_loaded(spark, data_dir))
 
 
 def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue with the previous calendar month's revenue and the change in percent."""
+    """Monthly revenue with its year-to-date running total."""
     return reports.revenue_running_total(_loaded(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue with its year-to-date running total."""
+    """Sales, units and revenue per product group, largest revenue first."""
     return reports.revenue_by_product(_loaded(spark, data_dir))
 
 
 def revenue_by_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, units and revenue per product group, largest revenue first."""
+    """Salesperson groups ranked by revenue, with sales and distinct customers."""
     return reports.revenue_by_salesperson(_loaded(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Salesperson groups ranked by revenue, with sales and distinct customers."""
+    """The k customer groups with the most revenue, ties at the cut included."""
     return reports.top_customers(_loaded(spark, data_dir), k)
 
 
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The k customer groups with the most revenue, ties at the cut included."""
+    """Sales, units and revenue per category group and month."""
     return reports.category_month_revenue(_loaded(spark, data_dir))
 
 
 def region_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, units and revenue per category group and month."""
+    """Revenue per region and category group, with each category's share of its region."""
     return reports.region_category_revenue(_loaded(spark, data_dir))
 
 
 def salesperson_region_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per region and category group, with each category's share of its region."""
+    """Each salesperson group's revenue per region group and its share of the region."""
     return reports.salesperson_region_share(_loaded(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each salesperson group's revenue per region group and its share of the region."""
+    """Whether the category, region and monthly reports add up to the table's revenue."""
     return reports.revenue_reconciliation(_loaded(spark, data_dir))
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the category, region and monthly reports add up to the table's revenue."""
+    """Category groups stored under several spellings, with every spelling."""
     return reports.category_spelling_variants(_loaded(spark, data_dir))
 
 
 def product_price_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category groups stored under several spellings, with every spelling."""
+    """Lowest, highest and mean unit price per product group and month."""
     return reports.product_price_by_month(_loaded(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lowest, highest and mean unit price per product group and month."""
+    """The ten rows with the smallest id."""
     return reports.preview_rows(_loaded(spark, data_dir))
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten rows with the smallest id."""
+    """Row count of the stored sales table."""
     return reports.load_row_count(_loaded(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Row count of the stored sales table."""
+    """Recency, frequency and monetary value per customer."""
     return customers.customer_rfm(_loaded(spark, data_dir), as_of)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency, frequency and monetary value per customer."""
+    """Distinct active customers per first-purchase cohort and month offset."""
     return customers.customer_cohorts(_loaded(spark, data_dir))
 
 
 def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct active customers per first-purchase cohort and month offset."""
+    """Distinct buying customers per month and how many bought for the first time."""
     return customers.active_customers_by_month(_loaded(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct buying customers per month and how many bought for the first time."""
+    """Customers grouped into segments by recency, frequency and spend (k-means)."""
     return customers.customer_segments(_loaded(spark, data_dir))
 
 
@@ -313,22 +313,22 @@ def customer_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str, umbral: float = 50.0) -> DataFrame:
-    """Customers grouped into segments by recency, frequency and spend (k-means)."""
+    """Sales whose unit price is more than ``umbral`` percent away from the product's median."""
     return approx.price_outliers(_loaded(spark, data_dir), umbral)
 
 
 def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales whose unit price is more than ``umbral`` percent away from the product's median."""
+    """Exact sales and approximate distinct customers per region group."""
     return approx.approx_customers_by_region(_loaded(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact sales and approximate distinct customers per region group."""
+    """Approximate median, 90th and 99th percentile of the line total per category group."""
     return approx.approx_ticket_quantiles(_loaded(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of the line total per category group."""
+    """The ten product groups with the most units, from one aggregation pass."""
     return approx.approx_top_products(_loaded(spark, data_dir))
 
 
@@ -336,47 +336,47 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten product groups with the most units, from one aggregation pass."""
+    """One summary line per recorded run: outcome, timing and record counts."""
     return runlog.run_history(tables.read_run_log(spark, data_dir))
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summary line per recorded run: outcome, timing and record counts."""
+    """Failed stage events with their error."""
     return runlog.failed_runs(tables.read_run_log(spark, data_dir))
 
 
 def runs_to_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed stage events with their error."""
+    """Runs that never finished loading, failed or stopped."""
     return runlog.runs_to_restart(tables.read_run_log(spark, data_dir))
 
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that never finished loading, failed or stopped."""
+    """Count, mean, nearest-rank p50 and p95 and maximum duration per stage."""
     return runlog.stage_duration_stats(tables.read_run_log(spark, data_dir))
 
 
 def duplicate_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, nearest-rank p50 and p95 and maximum duration per stage."""
+    """Run-log rows written more than once, with their ids."""
     return runlog.duplicate_log_rows(tables.read_run_log(spark, data_dir))
 
 
 def rejection_rate_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run-log rows written more than once, with their ids."""
+    """Rejection rate per run and the rejects actually stored for it."""
     return runlog.rejection_rate_by_run(tables.read_run_log(spark, data_dir), tables.read_rejected(spark, data_dir))
 
 
 def reject_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejection rate per run and the rejects actually stored for it."""
+    """How often each rejection rule fired, in how many runs, and alone."""
     return rejects.reject_reason_breakdown(tables.read_rejected(spark, data_dir))
 
 
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rejection rule fired, in how many runs, and alone."""
+    """Rejected rows that came back in at least two runs."""
     return rejects.recurring_rejects(tables.read_rejected(spark, data_dir))
 
 
 def reject_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected rows that came back in at least two runs."""
+    """Typed columns from the JSON copy of each rejected row."""
     return rejects.reject_payload_parse(tables.read_rejected(spark, data_dir))
 
 
@@ -425,7 +425,6 @@ def full_refresh_load(spark: SparkSession, data_dir: str, run_time: dt.datetime
     """Replace the sales table with the feed's conformed rows; returns the table read back."""
     from salesflow.plans.etl import EmptyFeedError, new_execution_id
     from salesflow.plans.load import full_refresh_load as refresh
-    from salesflow.plans.load import reject_append as append_rejects
 
     feed = _feed(spark, data_dir)
     if feed.isEmpty():
@@ -435,10 +434,21 @@ def full_refresh_load(spark: SparkSession, data_dir: str, run_time: dt.datetime
     run_time = _run_time(run_time)
     execution_id = new_execution_id()
     refresh(stores.ventas, conform.conformed_rows(fitted), run_time, execution_id)
-    append_rejects(stores.rejected, conform.turned_away_rows(fitted), execution_id, run_time)
+    _keep_turned_away(stores.rejected, fitted, run_time, execution_id)
     return stores.ventas.read()
 
 
+def _keep_turned_away(rejected, fitted: DataFrame, run_time: dt.datetime, execution_id: str | None = None) -> None:
+    """Store the rows that do not fit the sales table; the load stands if that fails."""
+    from salesflow.plans.etl import new_execution_id
+    from salesflow.plans.load import reject_append as append_rejects
+
+    try:
+        append_rejects(rejected, conform.turned_away_rows(fitted), execution_id or new_execution_id(), run_time)
+    except Exception as exc:
+        _log.warning("could not store the rows turned away: %s", exc)
+
+
 def reject_append(spark: SparkSession, data_dir: str, execution_id: str | None = None,
                   run_time: dt.datetime | None = None) -> DataFrame:
     """Append the feed's rejects to the rejects table; returns the table afterwards."""
@@ -466,7 +476,9 @@ def run_log_append(spark: SparkSession, data_dir: str, execution_id: str | None
 
     stores = _stores(spark, data_dir, "run_log_append")
     run_etl(spark, _feed(spark, data_dir), stores, execution_id)
-    return stores.log.read()
+    # Counts are stored as bigint; the log is handed out with int columns.
+    counts = {c: F.col(c).try_cast("int") for c in ("records_processed", "records_rejected")}
+    return stores.log.read().withColumns(counts)
 
 
 def etl_main(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +518,9 @@ def incremental_upsert_load(spark: SparkSession, data_dir: str, run_time: dt.dat
     from salesflow.plans.maintenance import incremental_upsert
 
     stores = _stores(spark, data_dir, "incremental_upsert_load")
-    incremental_upsert(stores.ventas, conform_schema(spark, data_dir), _run_time(run_time))
+    fitted, run_time = conform.annotate_conform(clean_sales(spark, data_dir)), _run_time(run_time)
+    incremental_upsert(stores.ventas, conform.conformed_rows(fitted), run_time)
+    _keep_turned_away(stores.rejected, fitted, run_time)
     return stores.ventas.read()
 
 
@@ -517,7 +531,9 @@ def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = work_path(spark, "month_partition_refresh")
     maintenance.write_month_partitioned(_loaded(spark, data_dir).select(*maintenance.LOAD_COLUMNS), path)
-    maintenance.refresh_months(conform_schema(spark, data_dir), path)
+    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    maintenance.refresh_months(conform.conformed_rows(fitted), path)
+    _keep_turned_away(_stores(spark, data_dir, "month_partition_refresh").rejected, fitted, _run_time(None))
     return maintenance.read_month_partitioned(spark, path)
 
 
@@ -532,7 +548,9 @@ def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the three report views over the stored table; rows and revenue of each."""
     from salesflow.plans.maintenance import publish_report_views, report_view_summary
 
-    publish_report_views(spark, _loaded(spark, data_dir))
+    sales = _stores(spark, data_dir, "report_views").ventas
+    publish_report_views(spark, sales.read())
+    sales.follow("ventas")
     return report_view_summary(spark)
 
 
@@ -550,7 +568,9 @@ def db_batch_load(spark: SparkSession, data_dir: str, url: str | None = None,
     url = url or f"jdbc:derby:memory:salesflow_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
     jdbc.ensure_sales_table(spark, url, table, props)
-    jdbc.batch_load(conform_schema(spark, data_dir), url, table, props)
+    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    jdbc.batch_load(conform.conformed_rows(fitted), url, table, props)
+    _keep_turned_away(_stores(spark, data_dir, "db_batch_load").rejected, fitted, _run_time(None))
     return jdbc.read_back(spark, url, table, props)
 
 
@@ -579,7 +599,7 @@ def _run_feed_stream(spark: SparkSession, data_dir: str, name: str):
     from salesflow.streaming.feed_stream import FeedStreamLayout, start_feed_stream
 
     layout = FeedStreamLayout(work_path(spark, name))
-    query = start_feed_stream(spark, data_dir, layout, glob="ventas_raw.parquet")
+    query = start_feed_stream(spark, tables.table_pattern(data_dir, "ventas_raw"), layout)
     query.awaitTermination()
     return layout
 
@@ -612,5 +632,5 @@ def stream_file_once(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesflow.streaming.file_once import ingested_files, start_file_stream
 
     layout = FeedStreamLayout(work_path(spark, "stream_file_once"))
-    start_file_stream(spark, data_dir, layout, glob="feed_lines.parquet").awaitTermination()
+    start_file_stream(spark, tables.table_pattern(data_dir, "feed_lines"), layout).awaitTermination()
     return ingested_files(spark, layout)

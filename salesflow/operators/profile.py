@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import strip_ws
-from salesflow.functions.numbers import DECIMAL_TEXT
+from salesflow.functions.numbers import decimal_text_value, finite
 from salesflow.schemas import FEED_COLUMNS
 
 INTEGER_TEXT = r"^[+-]?\d+$"
@@ -39,7 +39,7 @@ def source_profile(feed: DataFrame, cols=FEED_COLUMNS) -> DataFrame:
         aggs += [
             F.count(c).alias(f"n{i}"),
             F.count_if(F.col(c).isNotNull() & ~s.rlike(INTEGER_TEXT)).alias(f"i{i}"),
-            F.count_if(F.col(c).isNotNull() & ~s.rlike(DECIMAL_TEXT)).alias(f"d{i}"),
+            F.count_if(F.col(c).isNotNull() & finite(decimal_text_value(s)).isNull()).alias(f"d{i}"),
         ]
     one = feed.agg(*aggs)
     entries = F.array(

@@ -58,9 +58,9 @@ def reject_payload_parse(rejected: DataFrame) -> DataFrame:
     is_obj = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     fv = F.col("_v")
     fecha_ms = F.when(_kind(fv, "fecha").isin(_INTEGRAL_KINDS), F.variant_get(fv, "$.fecha", "bigint"))
-    cols = {
-        "fecha": F.date_from_unix_date(F.floor(fecha_ms / F.lit(_MS_PER_DAY)).cast("int")),
-    }
+    day = F.floor(fecha_ms / F.lit(_MS_PER_DAY))
+    # Days of the years 1 to 9999; other numbers are no milliseconds of a date.
+    cols = {"fecha": F.when(day.between(-719162, 2932896), F.date_from_unix_date(day.try_cast("int")))}
     for f in TEXT_FIELDS:
         cols[f] = F.when(_kind(fv, f) == "STRING", F.variant_get(fv, f"$.{f}", "string"))
     for f in NUMBER_FIELDS:

@@ -114,12 +114,13 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
         path, written = stores.ventas.write_version(table_rows(conformed_rows(fitted), run_time))
         if stop_at == "LOAD_WRITTEN":
             raise RunStopped("LOAD_WRITTEN")
+        # Whatever can fail comes before the new version is published.
+        turned_away = turned_away_rows(fitted)
+        n_turned = turned_away.count()
         loaded = stores.ventas.publish(path, written, execution_id)
         if stop_at == "LOAD_PUBLISHED":
             raise RunStopped("LOAD_PUBLISHED")
-        turned_away = turned_away_rows(fitted)
         all_rejects = clean_plan.reject_rows(groups).unionByName(turned_away)
-        n_turned = turned_away.count()
         try:
             reject_append(stores.rejected, all_rejects, execution_id, run_time)
         except Exception as exc:  # the rejects are an audit aid; the load stands
@@ -167,7 +168,7 @@ def etl_main(spark: SparkSession, feed_path: str, stores, reader=None) -> DataFr
 
 def restart_unfinished(spark: SparkSession, feed: DataFrame, stores: Stores,
                        run_time: dt.datetime | None = None) -> list[str]:
-    """Re-run the job if the log holds a run that never finished loading.
+    """Re-run the job if a run since the last completed load never finished loading.
 
     Returns the unfinished execution ids found. The new run replaces the
     sales table with a complete version; the stopped run's unpublished files
@@ -175,7 +176,10 @@ def restart_unfinished(spark: SparkSession, feed: DataFrame, stores: Stores,
     """
     from salesflow.operators.runlog import runs_to_restart
 
-    unfinished = [r["execution_id"] for r in runs_to_restart(stores.log.read()).select("execution_id").collect()]
+    log = stores.log.read()
+    loaded = log.where("stage = 'LOAD' and status = 'COMPLETED'").agg(F.max("id")).first()[0] or 0
+    since = log.where(F.col("id") > loaded)
+    unfinished = [r["execution_id"] for r in runs_to_restart(since).select("execution_id").collect()]
     if unfinished:
         run_etl(spark, feed, stores, run_time=run_time)
     return unfinished

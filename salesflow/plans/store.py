@@ -94,6 +94,17 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest = _Manifest(spark, self.root)
+        self._view: str | None = None
+
+    def follow(self, view: str) -> None:
+        """Keep the session view ``view`` on the newest version, now and after every publish."""
+        self._view = view
+        self.read().createOrReplaceTempView(view)
+
+    def _add(self, path: str, rows: int | None, execution_id: str | None) -> None:
+        self._manifest.add(path, rows, execution_id)
+        if self._view:
+            self.follow(self._view)
 
     def current_path(self) -> str | None:
         entries = self._manifest.entries()
@@ -110,7 +121,7 @@ class VersionedTable:
 
     def register(self, path: str, execution_id: str | None = None) -> None:
         """Publish an existing dataset as the next version, without copying it."""
-        self._manifest.add(path, None, execution_id)
+        self._add(path, None, execution_id)
 
     def new_version_path(self) -> str:
         return f"{self.root}/v{self.version() + 1:06d}_{uuid.uuid4().hex[:8]}"
@@ -125,7 +136,7 @@ class VersionedTable:
         read_back = self.spark.read.parquet(path).count()
         if read_back != written:
             raise PublishError(f"read back {read_back} rows from {path}, wrote {written}; not published")
-        self._manifest.add(path, read_back, execution_id)
+        self._add(path, read_back, execution_id)
         return read_back
 
     def replace(self, df: DataFrame, execution_id: str | None = None,

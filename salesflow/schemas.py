@@ -140,8 +140,8 @@ ETL_LOG_SCHEMA = T.StructType(
         T.StructField("execution_id", T.StringType(), False),
         T.StructField("stage", T.StringType(), False),
         T.StructField("status", T.StringType(), False),
-        T.StructField("records_processed", T.IntegerType(), True),
-        T.StructField("records_rejected", T.IntegerType(), True),
+        T.StructField("records_processed", T.LongType(), True),
+        T.StructField("records_rejected", T.LongType(), True),
         T.StructField("error_message", T.StringType(), True),
         T.StructField("started_at", T.TimestampType(), True),
         T.StructField("completed_at", T.TimestampType(), True),

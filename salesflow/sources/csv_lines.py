@@ -5,12 +5,15 @@ twice is taken once). Line 1 is the header. Fields are comma-separated; a
 field opened by a double quote runs to its closing quote (``""`` is one quote)
 and may span lines. Blank lines outside quotes are skipped.
 
-Record boundaries need the running count of quote characters, a prefix sum
-over each file. It is computed in two levels so that no task ever holds a
-whole file: lines are cut into chunks of ``chunk_lines`` consecutive lines;
-per-chunk totals get a prefix sum per file (one row per chunk), and each line
-adds the prefix within its own chunk. The same scheme carries the start line
-of the record a line belongs to and the record number.
+A quote opens a field only where the field starts; elsewhere it is text. So a line
+either keeps whether its file is inside a quoted field, flips it, or sets it, which
+two patterns tell without the lines before. The state at a line is then the last
+value set, turned by the flips since: running values over each file. They are
+computed in two levels so that no task ever holds a whole file: lines are cut into
+chunks of ``chunk_lines`` consecutive lines; per-chunk totals are carried over the
+file (one row per chunk), and each line adds what comes before it in its own chunk.
+The same scheme carries the start line of the record a line belongs to and the
+record number.
 """
 
 from __future__ import annotations
@@ -20,10 +23,13 @@ from pyspark.sql import functions as F
 
 from salesflow.schemas import FEED_COLUMNS
 
-# A CSV field: either a quoted field ("" inside stands for one quote) or
-# unquoted text up to the next comma; each match starts at the line start or
-# at a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Text after an opening quote up to its closing quote ("" inside stands for one quote).
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# A field after its comma. Text between a closing quote and the next comma belongs to
+# the field; a field that is never closed runs to the end of the record.
+FIELD_PATTERN = rf',("{_QUOTED}(?:"[^,]*+|$)|[^,]*+)'
+# Closed fields with their commas, then one that is still open at the end of the line.
+_OPENS = rf'(?:(?:"{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+"{_QUOTED}$'
 BOM = "\ufeff"  # byte-order mark that some delivered files start with
 DEFAULT_CHUNK_LINES = 4096
 
@@ -31,12 +37,13 @@ DEFAULT_CHUNK_LINES = 4096
 def _prefix(lines: DataFrame, specs: list[tuple[str, str, str]], file_col: str, chunk_lines: int) -> DataFrame:
     """Inclusive prefix aggregates over each file's lines in ``line_no`` order.
 
-    ``specs`` lists (value column, output column, ``sum`` or ``max``). Two
+    ``specs`` lists (value column, output column, ``sum``, ``max`` or ``before``,
+    the maximum over earlier lines only). Two
     levels: within a chunk of lines (a window partitioned by file and chunk),
     and across the chunk totals of the file (a window over one row per
     chunk). Both windows and the join share the (file, chunk) partitioning.
     """
-    aggs = {"sum": F.sum, "max": F.max}
+    aggs = {"sum": F.sum, "max": F.max, "before": F.max}
     with_chunk = lines.withColumn("_chunk", F.floor(F.col("line_no") / chunk_lines))
     totals = with_chunk.groupBy(file_col, "_chunk").agg(
         *[aggs[how](value).alias(f"_t_{out}") for value, out, how in specs]
@@ -45,8 +52,11 @@ def _prefix(lines: DataFrame, specs: list[tuple[str, str, str]], file_col: str,
     carried = totals.select(
         file_col, "_chunk", *[aggs[how](f"_t_{out}").over(w_chunks).alias(f"_c_{out}") for _, out, how in specs]
     )
-    w_lines = Window.partitionBy(file_col, "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    inner = with_chunk.withColumns({f"_i_{out}": aggs[how](value).over(w_lines) for value, out, how in specs})
+    w_lines = Window.partitionBy(file_col, "_chunk").orderBy("line_no")
+    inner = with_chunk.withColumns({
+        f"_i_{out}": aggs[how](value).over(w_lines.rowsBetween(Window.unboundedPreceding, -1 if how == "before" else 0))
+        for value, out, how in specs
+    })
     joined = inner.join(carried, [file_col, "_chunk"], "left")
     combined = {}
     for _, out, how in specs:
@@ -56,16 +66,21 @@ def _prefix(lines: DataFrame, specs: list[tuple[str, str, str]], file_col: str,
     return joined.withColumns(combined).drop("_chunk", *temp)
 
 
-def _quotes(line: Column) -> Column:
-    return F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-
-
 def records(lines: DataFrame, file_col: str = "file_name", chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per CSV record: file, record index (0 is the header) and its text."""
     distinct_lines = lines.groupBy(file_col, "line_no").agg(F.min("line").alias("line"))
-    q = distinct_lines.withColumn("_q", _quotes(F.col("line")).cast("long"))
-    q = _prefix(q, [("_q", "_qcum", "sum")], file_col, chunk_lines)
-    inside = ((F.col("_qcum") - F.col("_q")) % 2) == 1  # the line continues a quoted field
+    line = F.col("line")
+    # Whether the line ends inside a quoted field if it starts outside, and if it starts inside.
+    from_outside = line.rlike(rf"^{_OPENS}")
+    from_inside = line.rlike(rf'^{_QUOTED}(?:"[^,]*+,{_OPENS}|$)')
+    q = distinct_lines.withColumns({"_a": from_outside.cast("int"), "_b": from_inside.cast("int")})
+    q = q.withColumn("_flip", (F.col("_a") > F.col("_b")).cast("long"))
+    q = _prefix(q, [("_flip", "_flips", "sum")], file_col, chunk_lines)
+    # The line that sets the state, the value, and whether the flips so far are odd.
+    q = q.withColumn("_set", F.when(F.col("_a") == F.col("_b"), F.col("line_no") * F.lit(4).cast("long") + 2 * F.col("_a") + F.col("_flips") % 2))
+    q = _prefix(q, [("_set", "_last_set", "before")], file_col, chunk_lines)
+    last = F.coalesce("_last_set", F.lit(0))
+    inside = (F.floor(last / 2) + last + F.col("_flips") - F.col("_flip")) % 2 == 1  # the line continues a quoted field
     marked = q.withColumn("_start", (~inside & (F.col("line") != "")).cast("int")).withColumn(
         "_keep", inside | (F.col("line") != "")
     ).where("_keep")
@@ -85,11 +100,12 @@ def records(lines: DataFrame, file_col: str = "file_name", chunk_lines: int = DE
 
 def split_fields(text: Column) -> Column:
     """The record's fields, unquoted, as an array of strings."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+        inner = F.regexp_extract(f, rf'^"({_QUOTED})', 1)
+        after = F.regexp_extract(f, rf'(?s)^"{_QUOTED}"(.*)$', 1)
+        return F.when(f.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(f)
 
     return F.transform(raw, unquote)
 
@@ -103,11 +119,10 @@ def parse_lines(lines: DataFrame, file_col: str = "file_name", columns=FEED_COLU
     name; adaptive execution broadcasts it when its measured size is small.
     """
     recs = records(lines, file_col, chunk_lines).withColumn("fields", split_fields(F.col("text")))
-    headers = recs.where(F.col("registro") == 0).select(
+    first = lines.where("line_no = 1").groupBy(file_col).agg(F.min("line").alias("line"))
+    headers = first.select(
         file_col,
-        F.transform(split_fields(F.regexp_replace(F.col("text"), "^" + BOM, "")), lambda h: F.trim(h)).alias(
-            "header"
-        ),
+        F.transform(split_fields(F.regexp_replace(F.col("line"), "^" + BOM, "")), lambda h: F.trim(h)).alias("header"),
     )
     data = recs.where(F.col("registro") > 0).join(headers, file_col)
     return data.select(

@@ -13,32 +13,16 @@ from pyspark.sql import functions as F
 from salesflow.schemas import FEED_COLUMNS
 
 
-# Largest number of tasks a small scan's split is spread over.
-SPREAD_PER_SPLIT = 16
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def ensure_parallelism(df: DataFrame, *unique_cols: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def table_pattern(data_dir: str, name: str) -> str:
+    """A path pattern for streaming a table, be it one file or a folder of files.
 
-    A small table stored as one row group is read by one task, which would
-    leave the CPU-heavy parsing steps on one core. Rows are hash-partitioned
-    on columns that identify them (even partitions, and deterministic without
-    the local sort a round-robin repartition needs). Large inputs already
-    arrive in many splits and are passed through untouched, so this never
-    adds a shuffle at scale.
+    A plain path would have to be a folder for Spark's file stream.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        # A split holds at most one file block, so more than a few tasks per
-        # split would only add scheduling overhead on a large cluster.
-        target = min(cores, SPREAD_PER_SPLIT * max(1, splits))
-        return df.repartition(target, *unique_cols) if unique_cols else df.repartition(target)
-    return df
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +46,7 @@ def declared_feed(df: DataFrame) -> DataFrame:
         cols.append(F.col("source_file").cast("string").alias("source_file"))
     for c in FEED_COLUMNS:
         cols.append((F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c))
-    return ensure_parallelism(df.select(*cols), "row_pos")
+    return df.select(*cols)
 
 
 def read_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +63,4 @@ def read_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ensure_parallelism(read_table(spark, data_dir, "feed_lines"), "file_name", "line_no")
+    return read_table(spark, data_dir, "feed_lines")

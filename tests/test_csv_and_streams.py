@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -13,7 +14,7 @@ from salesflow.plans import clean as clean_plan
 from salesflow.schemas import FEED_COLUMNS
 from salesflow.sources import tables
 from salesflow.sources.csv_files import read_feed_csv
-from salesflow.sources.csv_lines import csv_scan, ragged_rows
+from salesflow.sources.csv_lines import csv_scan, parse_lines, ragged_rows
 from salesflow.streaming.feed_stream import FeedStreamLayout, reject_counts, start_feed_stream, stored_clean
 from salesflow.streaming.file_once import ingested_files, start_file_stream
 
@@ -45,6 +46,32 @@ def test_csv_scan_matches_python_csv(spark, small_dir):
     assert got_ragged == expected_ragged
 
 
+def test_stray_quotes_and_empty_first_fields_match_python_csv(spark):
+    # Made-up lines: quotes inside text, fields that open or close on other lines.
+    pieces = ['"', ",", ",", "x", '""', '27" LG', " "]
+    rng = random.Random(7)
+    rows = []
+    for f in range(40):
+        rows.append((f"f{f}", 1, "fecha,producto,total"))
+        rows += [(f"f{f}", n, "".join(rng.choices(pieces, k=rng.randint(0, 7)))) for n in range(2, 25)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = {(r["file_name"], r["registro"]): r["fields"] for r in parse_lines(lines, chunk_lines=5).collect()}
+    want = {}
+    for f in range(40):
+        text = "\n".join(line for name, _, line in rows if name == f"f{f}")
+        records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        want |= {(f"f{f}", i): r for i, r in enumerate(records[1:], 1)}
+    assert got == want
+
+
+@pytest.mark.parametrize("job", ["stream_reject_counts", "stream_file_once"])
+def test_streams_read_tables_of_several_files(spark, scratch, small_dir, job):
+    for name, key in (("ventas_raw", "row_pos"), ("feed_lines", "file_name")):
+        tables.read_table(spark, small_dir, name).repartition(3, key).write.parquet(f"{scratch}/{name}.parquet")
+    run = getattr(jobs, job)
+    assert sorted(run(spark, scratch).collect()) == sorted(run(spark, small_dir).collect())
+
+
 def test_csv_scan_small_chunks_give_the_same_records(spark, small_dir):
     from salesflow.sources.csv_lines import bind_columns, parse_lines
 

@@ -177,16 +177,30 @@ def test_snapshot_diff_counts_by_key(spark):
     assert out == {"A": (2, 1, "changed"), "B": (1, 0, "removed"), "C": (0, 1, "added")}
 
 
-def test_report_views_follow_the_table(spark, small_dir):
-    loaded = tables.read_loaded(spark, small_dir)
-    maintenance.publish_report_views(spark, loaded)
+def test_report_views_follow_the_table(spark, small_dir, scratch):
+    sales = make_stores(spark, scratch, small_dir).ventas
+    maintenance.publish_report_views(spark, sales.read())
+    sales.follow("ventas")
     first = {r["vista"]: r for r in maintenance.report_view_summary(spark).collect()}
     assert len({r["total_ventas"] for r in first.values()}) == 1
-    loaded.limit(5).createOrReplaceTempView("ventas")
+    sales.replace(sales.read().limit(5))
     after = spark.table("v_ventas_mensuales").agg(F.sum("total_transacciones")).first()[0]
     assert after == 5
 
 
+def test_log_keeps_large_counts_and_whole_errors(spark, scratch):
+    from salesflow.plans.load import RunLogger, new_run_log
+
+    log = RunLogger(new_run_log(spark, f"{scratch}/log"), "abcd1234")
+    log.start("EXTRACT")
+    log.complete("EXTRACT", 3_000_000_000)
+    log.start("LOAD")
+    log.fail("LOAD", ValueError("x" * 5000))
+    rows = {(r["stage"], r["status"]): r for r in log.table.read().collect()}
+    assert rows["EXTRACT", "COMPLETED"]["records_processed"] == 3_000_000_000
+    assert len(rows["LOAD", "FAILED"]["error_message"]) == 5000 + len("ValueError: ")
+
+
 def test_jdbc_batches_round_trip(spark, small_dir, conformed):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
