@@ -119,7 +119,8 @@ def _searched(members: DataFrame, texts: DataFrame, width: int, percent: int) ->
     Returns ``family, id, leader, near``: the first member of the id's group in its
     block and the id's similarity to the family's hub.
     """
-    rows = members.join(texts, "id").select("family", "block", "side", "id", "text")
+    # Stored, the members have a known size: while they are few, texts are not shuffled to meet them.
+    rows = stored(members, "members").join(texts, "id").select("family", "block", "side", "id", "text")
     kind = rows.schema["id"].dataType
     schema = StructType([StructField("family", kind), StructField("id", kind), StructField("leader", kind), StructField("near", LongType())])
 
