@@ -8,11 +8,11 @@ third of all sales therefore costs its distinct prices, not its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions import report_key
-from salesflow.operators.reports import labelled
+from salesflow.session import stored
 
 
 def group_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
@@ -35,13 +35,17 @@ def group_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame
 
 
 def product_price_medians(df: DataFrame, product: str = "producto", price: str = "precio_unitario") -> DataFrame:
-    """Median price per product group, keyed by each exact product spelling."""
+    """Median price per product group, keyed by each exact product spelling.
+
+    The table has one row per spelling and is written to the work folder, so
+    that Spark knows its size when it joins the sales with it.
+    """
     hist = df.groupBy(product, price).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = hist.withColumn("_k", report_key(product))
-    per_group = keyed.groupBy("_k", price).agg(F.sum("_n").alias("_n"))
+    per_group = hist.groupBy(report_key(product).alias("_k"), price).agg(F.sum("_n").alias("_n"))
     medians = group_median(per_group, "_k", price, "_n")
-    spellings = keyed.select(product, "_k").distinct()
-    return spellings.join(medians, "_k").drop("_k")
+    # One row per exact spelling first, so only those are compared by collation.
+    spellings = df.groupBy(product).agg(F.count(F.lit(1)).alias("_n")).select(product, report_key(product).alias("_k"))
+    return stored(spellings.join(medians, "_k").drop("_k"), "price-medians")
 
 
 def price_outliers(df: DataFrame, umbral: float = 50.0) -> DataFrame:
@@ -61,7 +65,7 @@ def price_outliers(df: DataFrame, umbral: float = 50.0) -> DataFrame:
         "precio_unitario",
         F.col("mediana").cast("double").alias("mediana"),
         F.try_divide(diff.cast("double") * 100.0, F.col("mediana").cast("double")).alias("desvio_pct"),
-    ).orderBy("id")
+    )
 
 
 def price_anomaly_model(df: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -91,40 +95,40 @@ def price_anomaly_model(df: DataFrame, threshold: float = 3.5) -> DataFrame:
     ).orderBy("id")
 
 
-def approx_customers_by_region(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sales and HyperLogLog++ distinct customers per region group.
+def approx_customers_by_region(df: DataFrame, precision: int = 14) -> DataFrame:
+    """Exact sales and estimated distinct customers per region group, from one scan.
 
-    Customers enter the sketch as their group label (smallest spelling of
-    their collation group), so spellings of one customer hash alike.
+    Every exact region spelling gets a HyperLogLog sketch of its customers, whose
+    collation makes the spellings of one customer alike; the few sketches of a region
+    group are then merged. ``precision`` is the base-2 logarithm of a sketch's size.
     """
-    pre = df.groupBy("region", "cliente_id").agg(F.count(F.lit(1)).alias("_n"))
-    pre = labelled(labelled(pre, "region", "_rl"), "cliente_id", "_cl")
-    out = pre.groupBy("_rl").agg(
+    pre = df.groupBy("region").agg(
+        F.count(F.lit(1)).alias("_n"), F.hll_sketch_agg(report_key("cliente_id"), precision).alias("_s"))
+    return pre.groupBy(report_key("region").alias("_k")).agg(
         F.min("region").alias("region"),
         F.sum("_n").cast("bigint").alias("total_transacciones"),
-        F.approx_count_distinct("_cl", rsd).cast("double").alias("clientes_aprox"),
-    )
-    return out.drop("_rl").orderBy("region")
+        F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("clientes_aprox"),
+    ).drop("_k").orderBy("region")
 
 
-def approx_ticket_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_ticket_quantiles(df: DataFrame, size: int = 2000) -> DataFrame:
     """Per category group: rows and approximate p50, p90, p99 of the line total.
 
-    ``percentile_approx`` keeps one mergeable quantile sketch per group and map
-    task, so a hot category is summarised map-side; rank error <= rows / accuracy.
+    Every exact spelling gets a KLL quantile sketch, built within the map tasks, and
+    the few sketches of a category group are merged. The rank error shrinks with
+    ``size``; 2000 keeps it well below 1 %. Quantiles are null where no total is known.
     """
-    out = df.groupBy(report_key("categoria").alias("_k")).agg(
-        F.min("categoria").alias("categoria"),
-        F.count(F.lit(1)).alias("filas"),
-        F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy).alias("_q"),
-    )
-    return out.select(
-        "categoria",
-        "filas",
-        F.col("_q")[0].cast("decimal(12,2)").alias("p50"),
-        F.col("_q")[1].cast("decimal(12,2)").alias("p90"),
-        F.col("_q")[2].cast("decimal(12,2)").alias("p99"),
-    ).orderBy("categoria")
+    pre = df.groupBy("categoria").agg(
+        F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_double(F.col("total").cast("double"), size).alias("_s"))
+    out = pre.groupBy(report_key("categoria").alias("_k")).agg(
+        F.min("categoria").alias("categoria"), F.sum("_n").cast("bigint").alias("filas"), F.kll_merge_agg_double("_s").alias("_s"))
+
+    def quantile(q: float) -> Column:
+        found = F.when(F.kll_sketch_get_n_double("_s") > 0, F.kll_sketch_get_quantile_double("_s", F.lit(q)))
+        return found.cast("decimal(12,2)")
+
+    return out.select("categoria", "filas", quantile(0.5).alias("p50"), quantile(0.9).alias("p90"),
+                      quantile(0.99).alias("p99")).orderBy("categoria")
 
 
 def approx_top_products(df: DataFrame, k: int = 10) -> DataFrame:

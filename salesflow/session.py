@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the jobs at any scale: adaptive execution for
 # runtime re-planning (partition coalescing, skew joins, broadcast switches),
@@ -70,6 +70,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "salesflow", *parts, uuid.uuid4().hex[:12]])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Cuts the lineage with a table that survives lost executors, and gives Spark
+    the table's true size, so that it broadcasts by its own threshold.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's file system client."""
     jvm = spark.sparkContext._jvm

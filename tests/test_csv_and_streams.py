@@ -13,7 +13,7 @@ from salesflow import jobs
 from salesflow.plans import clean as clean_plan
 from salesflow.schemas import FEED_COLUMNS
 from salesflow.sources import tables
-from salesflow.sources.csv_files import read_feed_csv
+from salesflow.sources.csv_files import numbered_feed_csv, read_feed_csv
 from salesflow.sources.csv_lines import csv_scan, parse_lines, ragged_rows
 from salesflow.streaming.feed_stream import FeedStreamLayout, reject_counts, start_feed_stream, stored_clean
 from salesflow.streaming.file_once import ingested_files, start_file_stream
@@ -173,3 +173,21 @@ def test_csv_file_reader_multiline_and_long_rows(spark, scratch):
         f.write("2024-01-04,Mouse,Accesorios,1,10.00,,CLI-1,Lima,Ana,nota,extra\n")
     with pytest.raises(Exception):
         read_feed_csv(spark, bad).collect()
+
+
+def test_feed_from_csv_cleans_like_the_feed_from_parquet(spark, scratch, small_dir):
+    feed = tables.read_feed(spark, small_dir).toPandas().sort_values("row_pos")
+    path = os.path.join(scratch, "ventas.csv")
+    # The columns in another order, and none for notes.
+    feed[[c for c in reversed(FEED_COLUMNS) if c != "notas"]].to_csv(path, index=False)
+    columns = ["fecha", "producto", "categoria", "cantidad", "precio_unitario", "total", "cliente_id", "region", "vendedor"]
+    from_csv = clean_plan.clean_rows(clean_plan.sale_groups(tables.declared_feed(numbered_feed_csv(spark, path, multi_line=True))))
+    expected = jobs.clean_sales(spark, small_dir)
+    assert from_csv.orderBy("row_pos").select(columns).collect() == expected.orderBy("row_pos").select(columns).collect()
+
+
+def test_short_row_with_quoted_commas_is_no_long_row(spark, scratch):
+    path = os.path.join(scratch, "ventas.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('fecha,producto,categoria\n2024-01-01,"a, b, c, ""d"", e"\n')
+    assert [tuple(r)[:3] for r in read_feed_csv(spark, path).collect()] == [("2024-01-01", 'a, b, c, "d", e', None)]

@@ -59,3 +59,13 @@ def test_filter_reaches_the_scan(spark, small_dir):
     df = tables.read_loaded(spark, small_dir).where(F.col("fecha") >= "2025-01-01").select("id")
     scan = [line for line in plan_text(df).splitlines() if "FileScan parquet" in line][0]
     assert "PushedFilters: [IsNotNull(fecha), GreaterThanOrEqual(fecha,2025-01-01)]" in scan
+
+
+@pytest.mark.parametrize("name", ["approx_customers_by_region", "approx_ticket_quantiles", "price_outliers"])
+def test_only_small_tables_are_sorted(spark, small_dir, name):
+    """No sort by a collated key sees the raw rows: an aggregation by exact spelling comes before it."""
+    plan = plan_text(getattr(jobs, name)(spark, small_dir)).splitlines()
+    sorts = [i for i, line in enumerate(plan) if "Sort [" in line or "SortAggregate(" in line]
+    for i in sorts:
+        below = plan[i + 1:]
+        assert any("HashAggregate" in line for line in below), plan[i]

@@ -141,7 +141,7 @@ def test_upsert_updates_matches_and_adds_new(spark):
     )
     new = spark.createDataFrame(
         [(7, dt.date(2024, 1, 2), "B", "c2", 1, D(10), D(11), None, "R2", "W"),
-         (5, dt.date(2024, 1, 2), "B", "c3", 1, D(10), D(12), None, "R3", "X"),
+         (5, dt.date(2024, 1, 2), "B", "c3", 1, D(10), D(12), None, "R3", None),
          (9, dt.date(2024, 1, 3), "C", "c1", 2, D(5), D(10), "C9", "R", "V"),
          (8, dt.date(2024, 1, 3), "C", "c1", 2, D(5), D(10), "C9", "R", "V")],
         "row_pos long, fecha date, producto string, categoria string, cantidad int, precio_unitario decimal(10,2), "
@@ -150,6 +150,7 @@ def test_upsert_updates_matches_and_adds_new(spark):
     out = {r["id"]: r for r in maintenance.upsert_rows(old, new, RUN_TIME).collect()}
     assert sorted(out) == [1, 2, 3, 4]
     assert out[2]["categoria"] == "c3" and out[2]["region"] == "R3" and out[2]["updated_at"] == RUN_TIME
+    assert out[2]["vendedor"] is None
     assert out[2]["created_at"] == ts and out[1]["updated_at"] == ts
     assert out[3]["producto"] == "C" and out[3]["created_at"] == RUN_TIME
 
