@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.text import let, read_documents, stored, words
+from salesflow.llm.text import let, read_documents, words
+from salesflow.session import stored
 
 REPEAT_WINDOW = 8
 # Character classes besides lower-case letters, white space and all other characters.

@@ -7,7 +7,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.session import work_path
 from salesflow.sources.tables import read_table
 
 # A word is a longest run of characters other than ASCII white space.
@@ -37,17 +36,5 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read back.
-
-    Cuts the lineage with a table that survives lost executors, and gives Spark
-    the table's true size, so that it broadcasts by its own threshold.
-    """
-    spark: SparkSession = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
