@@ -78,5 +78,6 @@ def page_text_without_site_lines(spark: SparkSession, data_dir: str) -> DataFram
     """Visible text of every page without the lines its site repeats."""
     pages = read_table(spark, data_dir, "pages").select(
         "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    both = pages.withColumn("n_chars", F.length("text"))
+    # Taking the markup apart costs most; the text is read three times afterwards.
+    both = stored(pages.withColumn("n_chars", F.length("text")), "page-text")
     return drop_site_lines(both, "text", "host").withColumn("dropped_chars", F.col("n_chars") - F.length("text"))
