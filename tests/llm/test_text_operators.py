@@ -9,12 +9,11 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from salesflow.llm import similar_texts
+from salesflow.llm import katz, similar_texts
 from salesflow.llm.boilerplate import drop_site_lines, host_of
 from salesflow.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, open_codec
 from salesflow.llm.curriculum import mix_documents, plan_mix
 from salesflow.llm.fingerprints import fingerprint, likeness
-from salesflow.llm.katz import fit_katz, score_texts
 from salesflow.llm.licenses import TEMPLATES, scan_licenses
 from salesflow.llm.quality import judge_quality
 from salesflow.llm.tool_calls import canonical, link_tool_calls, schema_errors
@@ -159,19 +158,38 @@ def test_toxicity_finds_held_out_documents_and_spans(spark):
     assert fit_tagger([], []).tag(["a b"])[0].max() < 0.01
 
 
-def test_katz_probabilities_sum_to_one(docs, empty):
-    model = fit_katz(docs)
-    total = model.table.agg(F.sum(F.pow(F.lit(10.0), "log_p"))).first()[0] + 10 ** model.log_unseen
-    assert np.isclose(total, 1)
-    n = len(model.words.keys)
-    for h in range(0, n, 7):
-        at, seen = model.pairs.find((np.int64(h) << 32) | np.arange(n))
-        back = model.words.values[h, 2]
-        p = np.where(seen, 10 ** model.pairs.values[at, 0], 10 ** (back + model.words.values[:, 1])).sum()
-        assert np.isclose(p + 10 ** (back + model.log_unseen), 1)
-    scores = {r.doc_id: r for r in score_texts(docs, model).collect()}
-    assert len(scores) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in scores.values())
-    assert score_texts(docs.limit(1), fit_katz(empty)).first().n_known == 0
+@pytest.mark.parametrize("share", [1e-6, 0.016])
+def test_katz_probabilities_sum_to_one_and_make_up_the_scores(docs, monkeypatch, share):
+    monkeypatch.setattr(katz, "SLICE_TOKENS", 500)
+    model = katz.fit_katz(docs, share=share)
+    own = {r.word: 10 ** r.log_p for r in model.table.collect()}
+    assert np.isclose(sum(own.values()) + 10 ** model.log_unseen, 1)
+    log_p, log_backoff, log_n, _ = model.words.values.T
+    count = {}
+    for r in model.pairs.toArrow().to_batches():
+        for codes, n in zip(r["pairs"], r["n"]):
+            count |= dict(zip(np.cumsum(katz.unpack(codes)).tolist(), katz.unpack(n).tolist()))
+
+    def after(h, w):
+        n = count.get(h << 32 | w)
+        return n * model.discounts[min(n, 6) - 1] / 10 ** log_n[h] if n else 10 ** (log_backoff[h] + log_p[w])
+    classes = len(log_p)
+    assert (classes < len(own)) == (share > 0.01) and model.slices > 1
+    for h in range(classes):
+        assert np.isclose(sum(after(h, w) for w in range(classes)), 1)
+
+    scores = {r.doc_id: r for r in katz.score_texts(docs, model).collect()}
+    for r in docs.collect():
+        tokens = katz.token_hashes(r.text)
+        at = model.words.places(tokens)
+        expected = sum(np.log10(after(int(h), int(w)) * (own[t] / 10 ** log_p[w] if w == classes - 1 else 1))
+                       for h, w, t in zip(np.roll(at, 1), at, tokens))
+        assert np.isclose(scores[r.doc_id].score, expected) and scores[r.doc_id].n_known == len(tokens)
+
+
+def test_katz_model_of_nothing_knows_nothing(docs, empty):
+    model = katz.fit_katz(empty)
+    assert katz.score_texts(docs.limit(1), model).first().n_known == 0 and katz.score_texts(empty, model).count() == 0
 
 
 def test_licences_are_found_where_they_stand(spark):
