@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=["csv", "parquet"], help="of the feed; by default csv if its name ends so, else parquet")
     parser.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
     parser.add_argument("--store", required=True, help="folder of the sales table, rejects and run log")
+    parser.add_argument("--recreate", action="store_true", help="empty the store's tables first")
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
 
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         status = etl_main(
             spark,
             args.feed,
-            lambda: ensure_tables(spark, args.store),
+            lambda: ensure_tables(spark, args.store, args.recreate),
             reader=lambda path: declared_feed(numbered_feed_csv(spark, path, args.multi_line) if is_csv else spark.read.parquet(path)),
         ).first()
         print(f"{status['estado']} {status['codigo_salida']}")

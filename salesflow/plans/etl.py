@@ -59,17 +59,22 @@ def open_stores(spark: SparkSession, root: str) -> Stores:
     )
 
 
-def ensure_tables(spark: SparkSession, root: str) -> Stores:
+def ensure_tables(spark: SparkSession, root: str, recreate: bool = False) -> Stores:
     """Create the sales store's tables if absent; existing tables are left as they are.
 
+    With ``recreate`` all three are empty afterwards, and ids start at 1 again.
+
     A new sales table starts with an empty first version, so readers always
     find a published version; the rejects and the run log start with no parts.
     """
     from salesflow.schemas import VENTAS_SCHEMA
 
     stores = open_stores(spark, root)
-    if stores.ventas.current_path() is None:
+    if recreate or stores.ventas.current_path() is None:
         stores.ventas.replace(spark.createDataFrame([], VENTAS_SCHEMA))
+    if recreate:
+        stores.rejected.clear()
+        stores.log.clear()
     return stores
 
 

@@ -156,7 +156,14 @@ class AppendTable:
         self._manifest = _Manifest(spark, self.root)
 
     def parts(self) -> list[str]:
-        return [e["path"] for e in self._manifest.entries()]
+        """Folders of the parts appended since the table was last emptied."""
+        paths = [e["path"] for e in self._manifest.entries()]
+        emptied = max((k for k, path in enumerate(paths) if not path), default=-1)
+        return paths[emptied + 1:]
+
+    def clear(self) -> None:
+        """Start anew without any part; the files of earlier parts stay where they are."""
+        self._manifest.add("", 0, None)
 
     def read(self) -> DataFrame:
         parts = self.parts()

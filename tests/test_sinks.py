@@ -235,6 +235,20 @@ def test_ensure_tables_creates_once(spark, scratch):
     assert again.ventas.version() == 1 and again.rejected.read().count() == 0
 
 
+def test_recreated_tables_are_empty_and_number_from_one(spark, scratch):
+    from salesflow.plans.etl import ensure_tables, open_stores
+    from salesflow.plans.load import RunLogger
+
+    stores = ensure_tables(spark, f"{scratch}/recreated")
+    RunLogger(stores.log, "first").start("EXTRACT")
+    assert stores.log.max_id() == 1
+    ensure_tables(spark, f"{scratch}/recreated", recreate=True)
+    again = open_stores(spark, f"{scratch}/recreated")
+    assert again.ventas.version() == 2 and again.log.read().count() == 0
+    RunLogger(again.log, "second").start("EXTRACT")
+    assert [(r.id, r.execution_id) for r in again.log.read().collect()] == [(1, "second")]
+
+
 def test_command_line_exit_status(scratch, small_dir):
     import os
     import subprocess
