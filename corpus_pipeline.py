@@ -20,6 +20,8 @@ from salesflow.session import stored
 from salesflow.sources.tables import read_table
 
 TOXIC = 0.3
+# A line on more of a source's documents than this share is not their own text.
+SOURCE_RATIO = 0.005
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,10 +33,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without their source's repeated lines.
 
-    A document that would lose most of its text repeats as a whole; that is left to the
-    search for similar documents, which keeps one of them.
+    A source mixes many sites, so its notices and banners are on few of its documents.
+    Copies of documents repeat as a whole; they are left to the search for similar
+    documents, which keeps one of them.
     """
-    return drop_site_lines(docs, "text", "source", max_loss=0.5).withColumn("n_chars", F.length("text").cast("long"))
+    return drop_site_lines(docs, "text", "source", max_ratio=SOURCE_RATIO, min_pages=5, max_loss=0.5).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,11 +38,14 @@ def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "sour
 
     A line also has to be on ``min_pages`` pages, so small sites keep their text.
     Lines are compared without outer white space; blank lines stay. Equal texts of
-    a host count as one page. A page that would lose more than ``max_loss`` of its
-    characters is left whole: it repeats as a page, not by its frame.
+    a host count as one page.
+
+    With ``max_loss`` below 1, text that repeats as a page and not by its frame is kept.
+    A line stays if most of its pages would lose more than that share of their characters,
+    as near copies would, and a page of nothing but repeated lines is left whole.
 
     Every row and column is returned. A null text stays null, and pages with a
-    null host form one site. A page whose lines all go gets an empty text.
+    null host form one site. Otherwise a page whose lines all go gets an empty text.
 
     Only hashes of lines are counted, first within each task, and a site keeps at
     most (lines per page / ``max_ratio``) of them, whatever its size.
@@ -54,7 +57,7 @@ def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "sour
         return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
     pages = df.where(text.isNotNull()).select(host.alias("host"), F.xxhash64(text).alias("page"),
-                                              F.split(text, "\n").alias("lines"))
+                                              F.length(text).alias("n_chars"), F.split(text, "\n").alias("lines"))
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\r")) != ""), line_key))
     counts = (pages.select("host", "page", F.explode(keys).alias("line")).distinct()
@@ -62,6 +65,14 @@ def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "sour
     frames = (counts.join(totals, "host").where(F.col("found") > max_ratio * F.col("pages"))
               .groupBy("host").agg(F.collect_list("line").alias("frame")))
     frames = stored(frames, "site-lines")
+    if max_loss < 1:
+        lost = F.filter("lines", lambda x: F.array_contains("frame", line_key(x)) & (F.btrim(x, F.lit(" \t\r")) != ""))
+        held = pages.join(frames, "host").select("host", "page", "n_chars", lost.alias("lost")).where(F.size("lost") > 0)
+        chars = F.aggregate("lost", F.lit(0), lambda total, x: total + F.length(x) + 1)
+        held = held.select("host", "page", (chars > max_loss * F.col("n_chars")).cast("int").alias("copied"),
+                           F.explode(F.array_distinct(F.transform("lost", line_key))).alias("line")).distinct()
+        frames = stored(held.groupBy("host", "line").agg(F.avg("copied").alias("copied")).where("copied <= 0.5")
+                        .groupBy("host").agg(F.collect_list("line").alias("frame")), "site-lines")
 
     joined = df.select(F.struct("*").alias("row"), host.alias("host")).join(frames, "host", "left")
     text = F.col(f"row.`{text_col}`")
@@ -69,7 +80,7 @@ def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "sour
         F.array_join(F.filter(F.split(text, "\n"),
                               lambda x: ~F.array_contains("frame", line_key(x)) | (F.btrim(x, F.lit(" \t\r")) == "")), "\n"))
     cleaned = joined.select("row", kept.alias("kept"))
-    whole = F.length("kept") < (1 - max_loss) * F.length(text)
+    whole = F.lit(max_loss < 1) & (F.btrim("kept", F.lit(" \t\r\n")) == "")
     result = F.when(whole, text).otherwise(F.col("kept"))
     return cleaned.select(*[(result if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in df.columns])
 

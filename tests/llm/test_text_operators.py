@@ -103,6 +103,18 @@ def test_site_lines_go_where_the_site_repeats_them(spark, empty):
     assert [r[0] for r in hosts.collect()] == ["a.example.com", None, None]
 
 
+def test_sources_lose_rare_banners_but_not_copied_documents(spark):
+    import corpus_pipeline
+
+    banner = "A banner that stands on few documents"
+    rows = [(i, f"own text {i} " * 9 + (f"\n{banner}" if i < 8 else ""), "s") for i in range(300)]
+    rows += [(300, f"{banner}\nshort", "s"), (301, banner, "s")]
+    copied = "\n".join(f"line {k} of a document with edited copies" for k in range(9))
+    rows += [(400 + i, f"{copied}\nedit {i}", "s") for i in range(7)]
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_site_lines(spark, spark.createDataFrame(rows, "doc_id int, text string, source string"), "").collect()}
+    assert got == {i: t if i > 300 else t.replace(f"\n{banner}", "").replace(f"{banner}\n", "") for i, t, _ in rows}
+
+
 def test_quality_counts_match_a_plain_version(docs, empty):
     extra = [(900, "a b c d e f g h " * 3, "en", "a", 1, "k", "r", 1), (901, "one #\n\none #\n two", "xx", "a", 1, "k", "r", 1)]
     rows = docs.union(docs.sparkSession.createDataFrame(extra, SCHEMA))
