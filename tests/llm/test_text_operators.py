@@ -103,6 +103,14 @@ def test_site_lines_go_where_the_site_repeats_them(spark, empty):
     assert [r[0] for r in hosts.collect()] == ["a.example.com", None, None]
 
 
+def test_small_sites_lose_their_frames_and_keep_chance_repeats(spark):
+    sizes = {"two": 2, "four": 4, "twenty": 20, "forty": 40}
+    rows = [(f"{'menu' if i < 3 else 'none'} {s}\n{'chance' if i < 2 else 'own'} {i // 2 if i < 2 else i}\ntext {i}", s, i) for s, n in sizes.items() for i in range(n)]
+    got = {(r.source, r.i): r.text for r in drop_site_lines(spark.createDataFrame(rows, "text string, source string, i int")).collect()}
+    assert got["two", 0] == "text 0" and got["four", 2] == "own 2\ntext 2" and got["twenty", 1] == "text 1"
+    assert got["forty", 0] == "chance 0\ntext 0"
+
+
 def test_sources_lose_rare_banners_but_not_copied_documents(spark):
     import corpus_pipeline
 
