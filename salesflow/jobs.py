@@ -22,6 +22,7 @@ from salesflow.operators.dedupe import dedupe_summary, repeated_groups
 from salesflow.operators.numbering import dense_number
 from salesflow.operators.validation import is_valid, payload, reason_text
 from salesflow.plans import clean as clean_plan
+from salesflow.session import stored
 from salesflow.sources import tables
 
 _log = logging.getLogger(__name__)
@@ -417,6 +418,14 @@ def _stores(spark: SparkSession, data_dir: str, name: str):
     return stores
 
 
+def _fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's clean rows with what the sales table makes of them, stored.
+
+    A load reads it twice, for the rows that fit and for those turned away.
+    """
+    return stored(conform.annotate_conform(clean_sales(spark, data_dir)), "fitted-sales")
+
+
 def _run_time(run_time: dt.datetime | None) -> dt.datetime:
     return run_time or dt.datetime.now(dt.timezone.utc)
 
@@ -430,7 +439,7 @@ def full_refresh_load(spark: SparkSession, data_dir: str, run_time: dt.datetime
     if feed.isEmpty():
         raise EmptyFeedError("the sales feed has no rows")
     stores = _stores(spark, data_dir, "full_refresh_load")
-    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    fitted = _fitted(spark, data_dir)
     run_time = _run_time(run_time)
     execution_id = new_execution_id()
     refresh(stores.ventas, conform.conformed_rows(fitted), run_time, execution_id)
@@ -470,6 +479,17 @@ def etl_run(spark: SparkSession, data_dir: str, execution_id: str | None = None,
     return run_etl(spark, _feed(spark, data_dir), stores, execution_id, _run_time(run_time))
 
 
+def load_csv_folder(spark: SparkSession, data_dir: str, folder: str, execution_id: str | None = None,
+                    run_time: dt.datetime | None = None) -> DataFrame:
+    """The sales table of ``data_dir`` after a whole run over the CSV files in ``folder``."""
+    from salesflow.plans.etl import run_etl
+    from salesflow.sources.delivered_csv import csv_feed
+
+    stores = _stores(spark, data_dir, "load_csv_folder")
+    run_etl(spark, lambda: csv_feed(spark, folder), stores, execution_id, _run_time(run_time))
+    return stores.ventas.read().drop("created_at", "updated_at")
+
+
 def run_log_append(spark: SparkSession, data_dir: str, execution_id: str | None = None) -> DataFrame:
     """The run log after one run over the feed."""
     from salesflow.plans.etl import run_etl
@@ -518,7 +538,7 @@ def incremental_upsert_load(spark: SparkSession, data_dir: str, run_time: dt.dat
     from salesflow.plans.maintenance import incremental_upsert
 
     stores = _stores(spark, data_dir, "incremental_upsert_load")
-    fitted, run_time = conform.annotate_conform(clean_sales(spark, data_dir)), _run_time(run_time)
+    fitted, run_time = _fitted(spark, data_dir), _run_time(run_time)
     incremental_upsert(stores.ventas, conform.conformed_rows(fitted), run_time)
     _keep_turned_away(stores.rejected, fitted, run_time)
     return stores.ventas.read()
@@ -531,7 +551,7 @@ def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = work_path(spark, "month_partition_refresh")
     maintenance.write_month_partitioned(_loaded(spark, data_dir).select(*maintenance.LOAD_COLUMNS), path)
-    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    fitted = _fitted(spark, data_dir)
     maintenance.refresh_months(conform.conformed_rows(fitted), path)
     _keep_turned_away(_stores(spark, data_dir, "month_partition_refresh").rejected, fitted, _run_time(None))
     return maintenance.read_month_partitioned(spark, path)
@@ -565,15 +585,35 @@ def db_batch_load(spark: SparkSession, data_dir: str, url: str | None = None,
 
     from salesflow.plans import jdbc
 
-    url = url or f"jdbc:derby:memory:salesflow_{uuid.uuid4().hex[:12]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    props = {}
+    if url is None:
+        url, props = jdbc.private_database(f"salesflow_{uuid.uuid4().hex[:12]}")
     jdbc.ensure_sales_table(spark, url, table, props)
-    fitted = conform.annotate_conform(clean_sales(spark, data_dir))
+    fitted = _fitted(spark, data_dir)
     jdbc.batch_load(conform.conformed_rows(fitted), url, table, props)
     _keep_turned_away(_stores(spark, data_dir, "db_batch_load").rejected, fitted, _run_time(None))
     return jdbc.read_back(spark, url, table, props)
 
 
+def etl_db_run(spark: SparkSession, data_dir: str, execution_id: str | None = None, url: str | None = None,
+               props: dict | None = None) -> DataFrame:
+    """The whole run ending in a database; the rows it put into each table, read back.
+
+    Without ``url`` the target is an in-memory database that only this process sees.
+    """
+    import uuid
+
+    from salesflow.plans import jdbc
+    from salesflow.plans.etl import new_execution_id, run_etl
+
+    if url is None:
+        url, props = jdbc.private_database(f"salesflow_{uuid.uuid4().hex[:12]}")
+    execution_id = execution_id or new_execution_id()
+    database = jdbc.open_database(spark, url, props)
+    run_etl(spark, _feed(spark, data_dir), database, execution_id)
+    return database.rows_of_run(execution_id)
+
+
 # ------------------------------------------------------------ delivered files
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.conform import annotate_conform, conformed_rows, turned_away_rows
 from salesflow.plans import clean as clean_plan
+from salesflow.plans.jdbc import DatabaseStores
 from salesflow.plans.load import RunLogger, reject_append, table_rows
 from salesflow.plans.store import AppendTable, VersionedTable
 from salesflow.session import ensure_checkpoint_dir
@@ -47,6 +49,14 @@ class Stores:
     rejected: AppendTable
     log: AppendTable
 
+    def write_sales(self, conformed: DataFrame, run_time: dt.datetime) -> tuple[str, int]:
+        """Write the table's next version, not visible yet."""
+        return self.ventas.write_version(table_rows(conformed, run_time))
+
+    def publish_sales(self, written: tuple[str, int], execution_id: str) -> int:
+        """Make the written version the sales table; returns its rows."""
+        return self.ventas.publish(*written, execution_id)
+
 
 def open_stores(spark: SparkSession, root: str) -> Stores:
     """The three tables of a sales store under ``root``: sales table, rejects and run log."""
@@ -82,10 +92,13 @@ def new_execution_id() -> str:
     return uuid.uuid4().hex[:8]
 
 
-def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id: str | None = None,
-            run_time: dt.datetime | None = None, stop_at: str | None = None) -> DataFrame:
+def run_etl(spark: SparkSession, feed: DataFrame | Callable[[], DataFrame], stores: Stores | DatabaseStores,
+            execution_id: str | None = None, run_time: dt.datetime | None = None, stop_at: str | None = None) -> DataFrame:
     """Run the job over ``feed`` and return one row per stage with its counts.
 
+    ``feed`` may be a function that opens it, so that a missing source fails the extract
+    stage and is logged. ``stores`` are tables of files or of a database.
+
     ``stop_at`` ("TRANSFORM", "LOAD_WRITTEN" or "LOAD_PUBLISHED") stops the run
     at that point the way a crash would, without closing log rows.
     """
@@ -96,6 +109,7 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
     stage = "EXTRACT"
     try:
         log.start(stage)
+        feed = feed() if callable(feed) else feed
         n_feed = feed.count()
         if n_feed == 0:
             raise EmptyFeedError("the sales feed has no rows")
@@ -116,13 +130,13 @@ def run_etl(spark: SparkSession, feed: DataFrame, stores: Stores, execution_id:
         stage = "LOAD"
         log.start(stage)
         fitted = annotate_conform(clean_plan.clean_rows(groups))
-        path, written = stores.ventas.write_version(table_rows(conformed_rows(fitted), run_time))
+        written = stores.write_sales(conformed_rows(fitted), run_time)
         if stop_at == "LOAD_WRITTEN":
             raise RunStopped("LOAD_WRITTEN")
         # Whatever can fail comes before the new version is published.
         turned_away = turned_away_rows(fitted)
         n_turned = turned_away.count()
-        loaded = stores.ventas.publish(path, written, execution_id)
+        loaded = stores.publish_sales(written, execution_id)
         if stop_at == "LOAD_PUBLISHED":
             raise RunStopped("LOAD_PUBLISHED")
         all_rejects = clean_plan.reject_rows(groups).unionByName(turned_away)
@@ -167,6 +181,7 @@ def etl_main(spark: SparkSession, feed_path: str, stores, reader=None) -> DataFr
     except KeyboardInterrupt:
         return status("FAILED", 130)
     except Exception:
+        _log.exception("the run failed")
         return status("FAILED", 1)
     return status("COMPLETED", 0)
 
