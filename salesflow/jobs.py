@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import approx, cleaning, conform, customers, profile, rejects, reports, runlog
+from salesflow.operators import approx, baskets, cleaning, conform, customers, deliveries, profile, rejects, reports, runlog
 from salesflow.operators.cleaning import FAITHFUL, INTENDED
 from salesflow.operators.dedupe import dedupe_summary, repeated_groups
 from salesflow.operators.numbering import dense_number
@@ -391,6 +391,35 @@ def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.price_anomaly_model(_loaded(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products that customers buy on the same day, with their lift."""
+    return baskets.products_bought_together(_loaded(spark, data_dir))
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a store's daily file never arrived."""
+    return deliveries.delivery_gaps(_feed(spark, data_dir))
+
+
+def revenue_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue arrives in later months' files."""
+    return deliveries.revenue_arrival_delay(_feed(spark, data_dir))
+
+
+def sent_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line totals as each store sent them against quantity times price."""
+    return deliveries.sent_total_check(_feed(spark, data_dir))
+
+
+def generate_sales(spark: SparkSession, data_dir: str, semilla: int = 42, registros: int | None = None) -> DataFrame:
+    """A synthetic feed over the days of the stored sales table, and as large unless ``registros`` says otherwise."""
+    from salesflow.sources.generated import generate_sales as generate
+
+    n, first, last = _loaded(spark, data_dir).agg(F.count("*"), F.min("fecha"), F.max("fecha")).first()
+    today = dt.date.today()
+    return generate(spark, n if registros is None else registros, first or today, last or today, semilla)
+
+
 # ------------------------------------------------------------------ writers
 
 
@@ -533,6 +562,31 @@ def retention_purge(spark: SparkSession, data_dir: str, as_of: dt.date | str | N
     return stores.ventas.read()
 
 
+def repair_stored_sales(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """The sales table after missing text that was stored as the word nan is repaired."""
+    from salesflow.plans.etl import new_execution_id
+    from salesflow.plans.maintenance import repair_stored_sales as repair
+
+    stores = _stores(spark, data_dir, "repair_stored_sales")
+    repair(stores.ventas, stores.rejected, _run_time(run_time), new_execution_id())
+    return stores.ventas.read()
+
+
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets the three tables up, first keeping what exists, then empty; the rows of each after both."""
+    from salesflow.plans.etl import ensure_tables as ensure
+
+    root = _stores(spark, data_dir, "ensure_tables").ventas.root.rpartition("/")[0]
+
+    def tables_of(recrear: bool) -> dict[str, DataFrame]:
+        stores = ensure(spark, root, recrear)
+        return {"ventas": stores.ventas.read(), "etl_log": stores.log.read(), "ventas_rejected": stores.rejected.read()}
+
+    before, after = tables_of(False), tables_of(True)
+    rows = [(name, len(df.columns), before[name].count(), df.count()) for name, df in after.items()]
+    return spark.createDataFrame(rows, "tabla string, columnas int, filas bigint, filas_recreada bigint")
+
+
 def incremental_upsert_load(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The sales table after merging the feed's conformed rows by sale key."""
     from salesflow.plans.maintenance import incremental_upsert

@@ -26,6 +26,11 @@ def _month_cols(date_col: str = "fecha") -> dict[str, Column]:
     return {"anio": F.year(date_col).cast("int"), "mes": F.month(date_col).cast("int")}
 
 
+def _group_label(col: str, key: str) -> Column:
+    """The smallest spelling of a group over all cells of a grid that have its ``key``."""
+    return F.min(col).over(Window.partitionBy(key)).alias(col)
+
+
 def sales_by_category(df: DataFrame, key: str = "categoria") -> DataFrame:
     """Per category group: sales, units, revenue, mean sale, first and last day."""
     pre = df.groupBy(key).agg(
@@ -187,7 +192,7 @@ def category_month_revenue(df: DataFrame) -> DataFrame:
         F.sum("_n").cast("bigint").alias("total_transacciones"),
         F.sum("_u").cast("bigint").alias("unidades_vendidas"),
         F.sum("_s").cast("decimal(22,2)").alias("total_ventas"),
-    ).select("categoria", "anio", "mes", "total_transacciones", "unidades_vendidas", "total_ventas").orderBy(
+    ).select(_group_label("categoria", "_k"), "anio", "mes", "total_transacciones", "unidades_vendidas", "total_ventas").orderBy(
         "categoria", "anio", "mes"
     )
 
@@ -209,7 +214,7 @@ def region_category_revenue(df: DataFrame) -> DataFrame:
         F.min("categoria").alias("categoria"),
         F.sum("_s").cast("decimal(22,2)").alias("total_ventas"),
     )
-    return out.select("region", "categoria", "total_ventas", _share("total_ventas", "_rk").alias("participacion")).orderBy(
+    return out.select(_group_label("region", "_rk"), _group_label("categoria", "_ck"), "total_ventas", _share("total_ventas", "_rk").alias("participacion")).orderBy(
         "region", "categoria"
     )
 
@@ -224,7 +229,8 @@ def salesperson_region_share(df: DataFrame) -> DataFrame:
         F.sum("_s").cast("decimal(22,2)").alias("total_ventas"),
     )
     return out.select(
-        "region", "vendedor", "total_transacciones", "total_ventas", _share("total_ventas", "_rk").alias("participacion")
+        _group_label("region", "_rk"), _group_label("vendedor", "_vk"), "total_transacciones", "total_ventas",
+        _share("total_ventas", "_rk").alias("participacion")
     ).orderBy("region", "vendedor")
 
 
@@ -309,7 +315,7 @@ def product_price_by_month(df: DataFrame) -> DataFrame:
         F.sum("_s").alias("_s"),
     )
     return out.select(
-        "producto", "anio", "mes", "filas", "precio_min", "precio_max",
+        _group_label("producto", "_k"), "anio", "mes", "filas", "precio_min", "precio_max",
         _mean("_s", "filas", 6, 14).alias("precio_medio"),
     ).orderBy("producto", "anio", "mes")
 

@@ -1,6 +1,6 @@
 -- Price range and mean per product group and month.
 WITH g AS (
-  SELECT min(producto) AS producto, year(fecha) AS anio, month(fecha) AS mes, count(*) AS n,
+  SELECT min(min(producto)) OVER (PARTITION BY lower(strip_accents(rtrim(producto)))) AS producto, year(fecha) AS anio, month(fecha) AS mes, count(*) AS n,
          min(precio_unitario) AS lo, max(precio_unitario) AS hi, sum(precio_unitario) AS s
   FROM ventas_loaded GROUP BY lower(strip_accents(rtrim(producto))), year(fecha), month(fecha)
 )

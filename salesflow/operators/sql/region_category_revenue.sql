@@ -1,6 +1,7 @@
 -- Revenue per region and category group, and each category's share of its region.
 WITH g AS (
-  SELECT lower(strip_accents(rtrim(region))) AS rk, min(region) AS region, min(categoria) AS categoria, sum(total) AS t
+  SELECT lower(strip_accents(rtrim(region))) AS rk, min(min(region)) OVER (PARTITION BY lower(strip_accents(rtrim(region)))) AS region,
+         min(min(categoria)) OVER (PARTITION BY lower(strip_accents(rtrim(categoria)))) AS categoria, sum(total) AS t
   FROM ventas_loaded GROUP BY 1, lower(strip_accents(rtrim(categoria)))
 )
 SELECT region, categoria, t::DECIMAL(22,2) AS total_ventas,

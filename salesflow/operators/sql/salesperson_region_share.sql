@@ -1,6 +1,7 @@
 -- Each salesperson group's revenue per region group and its share of the region.
 WITH g AS (
-  SELECT lower(strip_accents(rtrim(region))) AS rk, min(region) AS region, min(vendedor) AS vendedor,
+  SELECT lower(strip_accents(rtrim(region))) AS rk, min(min(region)) OVER (PARTITION BY lower(strip_accents(rtrim(region)))) AS region,
+         min(min(vendedor)) OVER (PARTITION BY lower(strip_accents(rtrim(vendedor)))) AS vendedor,
          count(*) AS n, sum(total) AS t
   FROM ventas_loaded GROUP BY 1, lower(strip_accents(rtrim(vendedor)))
 )

@@ -52,6 +52,7 @@ class FeedStreamLayout:
 
 
 MONTH_KEY = "mes_clave"
+KEYS_SCHEMA = (f"fecha timestamp_ntz, producto string, cantidad double, precio_unitario double, cliente_id string, batch bigint, {MONTH_KEY} string")
 
 
 def _month_key() -> Column:
@@ -68,7 +69,8 @@ def _seen_keys(spark: SparkSession, layout: FeedStreamLayout, batch_id: int, mon
     path = layout.part("keys")
     if not exists(spark, path) or not months:
         return None
-    seen = spark.read.parquet(path).where((F.col("batch") < batch_id) & F.col(MONTH_KEY).isin(months))
+    # A stopped first batch leaves the folder without files, which have no schema to read.
+    seen = spark.read.schema(KEYS_SCHEMA).parquet(path).where((F.col("batch") < batch_id) & F.col(MONTH_KEY).isin(months))
     return seen.drop("batch")
 
 

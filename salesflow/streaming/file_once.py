@@ -25,7 +25,7 @@ def process_files_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayou
     names = batch.select("file_name").distinct()
     taken_path = layout.part("taken")
     if exists(spark, taken_path):
-        taken = spark.read.parquet(taken_path).where(F.col("batch") < batch_id).select("file_name")
+        taken = spark.read.schema("file_name string, batch bigint").parquet(taken_path).where(F.col("batch") < batch_id).select("file_name")
         names = names.join(taken, "file_name", "left_anti")
     lines = batch.join(names, "file_name", "left_semi")
     parsed = parse_lines(lines)
