@@ -39,6 +39,8 @@ SEGMENTS = 48
 # Documents and hashes of a block, about; a family beyond that gets more blocks.
 BLOCK_DOCUMENTS = 2000
 BLOCK_HASHES = 2_000_000
+# Bits that tell which texts a search may ask for.
+MARKS = 1 << 27
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -114,14 +116,32 @@ def describe_sets(df: DataFrame, id_col: str, text_col: str, width: int, percent
     return rows.mapInArrow(describe, schema)
 
 
+def only_likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``wanted``.
+
+    The hashes of the wanted ids set bits in bitmaps, which go to every task: at most
+    ``MARKS`` bits, 16 MB, however many ids there are. Rows whose bit is not set are
+    certainly not wanted; the more ids, the more rows pass without being wanted.
+    """
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    marks = stored(wanted.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")), "marks")
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.expr("shiftright(byte, bit) % 2 = 1")
+    return rows.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket").withColumns(
+        {"byte": byte, "bit": (at % 8).cast("int")}).where(found).select(rows.columns)
+
+
 def _searched(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Searches each block of ``members(family, block, side, id)``.
 
     Returns ``family, id, leader, near``: the first member of the id's group in its
     block and the id's similarity to the family's hub.
     """
-    # Stored, the members have a known size: while they are few, texts are not shuffled to meet them.
-    rows = stored(members, "members").join(texts, "id").select("family", "block", "side", "id", "text")
+    # A text goes to its id once, with all the blocks that ask for it, and only if any may.
+    asked = stored(members.groupBy("id").agg(F.collect_list(F.struct("family", "block", "side")).alias("asked")), "members")
+    rows = asked.join(only_likely(texts, asked), "id").select("id", "text", F.inline("asked"))
     kind = rows.schema["id"].dataType
     schema = StructType([StructField("family", kind), StructField("id", kind), StructField("leader", kind), StructField("near", LongType())])
 
@@ -202,9 +222,18 @@ def _left_over(split: DataFrame, percent: int) -> DataFrame:
 
 
 def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``df`` that are the first of their group of similar texts, by id."""
+    """The rows of ``df`` that are the first of their group of similar texts, by id.
+
+    Rows that repeat an id and its text are one document and leave one row. Rows without
+    an id, which no group can name, are kept.
+    """
     kept = similar_groups(df, id_col, text_col, width, percent).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return df.join(kept, id_col, "left_semi")
+    once = df.where(F.col(f"`{id_col}`").isNotNull()).join(kept, id_col, "left_semi").select(df.columns)
+    repeated = stored(df.groupBy(id_col).agg(F.count("*").alias("rows")).where(F.col("rows") > 1).select(id_col), "repeated-ids")
+    if not repeated.isEmpty():
+        again = once.join(repeated, id_col, "left_semi").select(df.columns).dropDuplicates([id_col, text_col])
+        once = once.join(repeated, id_col, "left_anti").select(df.columns).union(again)
+    return once.union(df.where(F.col(f"`{id_col}`").isNull()))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
