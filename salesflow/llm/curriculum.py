@@ -16,11 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.text import count_words, read_documents
+from salesflow.llm.text import WORD, count_words, read_documents
+from salesflow.session import stored
 
 # Start and end weight of the sources, in code point order of their names and
 # repeating; their means are 5, 2 and 1.
 SCHEDULES = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
+# Parts of a source's stream whose positions are written down.
+CELLS = 1024
 
 
 def _source_key(source: Column) -> Column:
@@ -28,6 +31,15 @@ def _source_key(source: Column) -> Column:
     return F.when(source.isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), source.cast("string")))
 
 
+def _place(doc_id: Column) -> Column:
+    """The place of an id in its source's stream, from 0 below 2 ** 63."""
+    return F.shiftrightunsigned(F.xxhash64(doc_id), 1)
+
+
+def _slice(place: Column, slices: int) -> Column:
+    return F.floor(place / F.lit(2.0 ** 63) * slices)
+
+
 def _pick(values: list[float], rank: Column) -> Column:
     return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (rank % len(values) + 1).cast("int"))
 
@@ -79,11 +91,11 @@ def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     not depend on the number of slices.
     """
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.shiftrightunsigned(F.xxhash64(F.col(f"`{id_col}`")), 1)
+    place = _place(F.col(f"`{id_col}`"))
     size = count_words(F.col(f"`{text_col}`")) if size_col is None else F.coalesce(F.col(f"`{size_col}`").cast("long"), F.lit(0))
     rows = df.select(F.struct("*").alias("row"), _source_key(F.col(f"`{source_col}`")).alias("key"),
                      size.alias("size"), place.alias("place"),
-                     F.floor(place / F.lit(2.0 ** 63) * slices).alias("slice"))
+                     _slice(place, slices).alias("slice"))
     sliced = rows.groupBy("key", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(sliced.groupBy("key").agg(F.sum("slice_size").alias("source_size")),
                              schedules, budget, max_repeats)
@@ -91,13 +103,14 @@ def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     starts = (sliced.withColumn("start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
               .drop("slice_size").join(targets, "key"))
 
-    within = Window.partitionBy("key", "slice").orderBy("place", F.col(f"row.`{id_col}`")).rowsBetween(Window.unboundedPreceding, -1)
+    # Rows that repeat an id are told apart by all they hold, so reruns agree.
+    within = Window.partitionBy("key", "slice").orderBy("place", F.col(f"row.`{id_col}`"), "size", F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("start") + F.col("before")
     goal = F.round("target").cast("long")
 
     def one_pass(k: Column) -> Column:
         at = offset + k * F.col("source_size")
-        share = F.least(F.lit(1.0), at / F.col("target"))
+        share = F.coalesce(F.least(F.lit(1.0), F.try_divide(at.cast("double"), F.col("target"))), F.lit(0.0))
         # The running demand (1 - a) t + a t^2 equals the share at this t.
         lean = F.lit(1.0) - F.col("drift")
         position = 2 * share / (lean + F.sqrt(lean * lean + 4 * F.col("drift") * share))
@@ -105,21 +118,50 @@ def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
                         F.coalesce(position, F.lit(0.0)).alias("position"))
 
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(int(max_repeats))), one_pass), lambda p: p["taken"] > 0)
+    # A source without words has a target of 0 and no passes.
     return (rows.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(starts, ["key", "slice"])
             .select("row", "size", "source_size", "target", passes.alias("passes")))
 
 
+def stream_cells(df: DataFrame, id_col: str, text_col: str, source_col: str, **mix) -> DataFrame:
+    """``key, cell, pass, first, last, begin, end``: when the mix reaches each part of each source's stream.
+
+    A source's stream is cut into ``CELLS`` parts. ``first`` and ``last`` are places in it,
+    ``begin`` and ``end`` the positions of the texts there. The plan behind it knows ids and
+    sizes only.
+    """
+    sizes = stored(df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
+                             count_words(F.col(f"`{text_col}`")).alias("words")), "text-sizes")
+    plan = plan_mix(sizes, "id", source_col="source", size_col="words", **mix)
+    place = _place(F.col("row.id"))
+    taken = plan.select(_source_key(F.col("row.source")).alias("key"), _slice(place, CELLS).alias("cell"), place.alias("place"),
+                        F.posexplode(F.filter("passes", lambda p: 2 * p["taken"] >= F.col("size"))).alias("pass", "at"))
+    return stored(taken.groupBy("key", "cell", "pass").agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.min("at.position").alias("begin"), F.max("at.position").alias("end")), "stream-cells")
+
+
 def mix_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   schedules=SCHEDULES, budget: float = 1.5, max_repeats: int = 2) -> DataFrame:
     """The rows to train on, in training order, with the columns of ``df``.
 
     A row comes once for each pass of its source that takes at least half of it,
-    whole each time. An empty table gives an empty table.
+    whole each time; rows that repeat an id come together. An empty table gives an
+    empty table.
+
+    Texts are shuffled once, to be sorted. Each finds its positions by the place of its id
+    in its source's stream: between the first and the last text of a cell, texts are as
+    far apart as their places.
     """
-    plan = plan_mix(df, id_col, text_col, source_col, schedules, budget, max_repeats)
-    return (plan.select("row", F.explode(F.filter("passes", lambda p: 2 * p["taken"] >= F.col("size"))).alias("pass"))
-            .orderBy("pass.position", F.col(f"row.`{id_col}`"))
+    cells = stream_cells(df, id_col, text_col, source_col, schedules=schedules, budget=budget, max_repeats=max_repeats)
+    place = _place(F.col(f"`{id_col}`"))
+    rows = df.where(F.regexp_like(F.col(f"`{text_col}`"), F.lit(WORD))).select(
+        F.struct("*").alias("row"), _source_key(F.col(f"`{source_col}`")).alias("key"), place.alias("place"), _slice(place, CELLS).alias("cell"))
+    along = F.coalesce(F.try_divide((F.col("place") - F.col("first")).cast("double"), (F.col("last") - F.col("first")).cast("double")), F.lit(0.0))
+    position = F.col("begin") + along * (F.col("end") - F.col("begin"))
+    return (rows.join(cells, ["key", "cell"]).where(F.col("place") <= F.col("last"))
+            .select("row", position.alias("position"))
+            .orderBy("position", F.col(f"row.`{id_col}`"))
             .select("row.*"))
 
 
