@@ -103,8 +103,9 @@ def plan_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     starts = (sliced.withColumn("start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
               .drop("slice_size").join(targets, "key"))
 
-    # Rows that repeat an id are told apart by all they hold, so reruns agree.
-    within = Window.partitionBy("key", "slice").orderBy("place", F.col(f"row.`{id_col}`"), "size", F.xxhash64("row")).rowsBetween(Window.unboundedPreceding, -1)
+    # Rows that repeat an id are told apart by size and text, so reruns agree.
+    text = [F.xxhash64(F.col(f"row.`{text_col}`"))] if text_col in df.columns else []
+    within = Window.partitionBy("key", "slice").orderBy("place", F.col(f"row.`{id_col}`"), "size", *text).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("start") + F.col("before")
     goal = F.round("target").cast("long")
 
@@ -161,7 +162,7 @@ def mix_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     position = F.col("begin") + along * (F.col("end") - F.col("begin"))
     return (rows.join(cells, ["key", "cell"]).where(F.col("place") <= F.col("last"))
             .select("row", position.alias("position"))
-            .orderBy("position", F.col(f"row.`{id_col}`"))
+            .orderBy("position", F.col(f"row.`{id_col}`"), F.xxhash64(F.col(f"row.`{text_col}`")))
             .select("row.*"))
 
 
