@@ -29,11 +29,12 @@ def canonical(value: object) -> str:
 def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     """What in ``value`` breaks a JSON schema of type, enum, minimum, maximum, required,
     properties, additionalProperties and items."""
-    kind = schema.get("type")
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = {"number": number, "integer": number and float(value).is_integer()}.get(kind)
-    if kind and not (isinstance(value, TYPES[kind]) if fits is None else fits):
-        return [f"{path}: not of type {kind}"]
+    fits = {"number": number, "integer": number and (isinstance(value, int) or value.is_integer())}
+    if kinds and not any(fits[k] if k in fits else isinstance(value, TYPES[k]) for k in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not an allowed value")
@@ -53,6 +54,24 @@ def schema_errors(value: object, schema: dict, path: str = "$") -> list[str]:
     return errors
 
 
+def checked_arguments(text: str | None, schema: dict) -> tuple[object, list[str]]:
+    """The arguments in a JSON text and what is wrong with them.
+
+    Text that is no JSON, that nests too deeply or whose escapes are no characters is
+    returned as it is.
+    """
+    try:
+        value = json.loads(text) if text is not None else None
+        canonical(value).encode()
+        return value, schema_errors(value, schema)
+    except UnicodeEncodeError:
+        return text, ["$: not Unicode"]
+    except ValueError:
+        return text, ["$: not JSON"]
+    except RecursionError:
+        return text, ["$: nested too deeply"]
+
+
 def call_depths(calls: DataFrame) -> DataFrame:
     """``conv_id, call_id, depth``: how many calls a call builds on, one after another.
 
@@ -92,11 +111,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     def write(ids: pd.Series, names: pd.Series, arguments: pd.Series, parents: pd.Series, contents: pd.Series) -> pd.DataFrame:
         rows = []
         for call, name, text, parent, content in zip(ids, names, arguments, parents, contents):
-            try:
-                value = json.loads(text) if text is not None else None
-                errors = schema_errors(value, schemas[name]) if name in schemas else [f"unknown tool {name}"]
-            except ValueError:
-                value, errors = text, ["$: not JSON"]
+            value, errors = checked_arguments(text, schemas.get(name, {}))
+            if not errors and name not in schemas:
+                errors = [f"unknown tool {name}"]
             rows.append((canonical({"arguments": value, "id": call, "name": name, "parent": parent, "result": content}), errors))
         return pd.DataFrame(rows, columns=["message", "errors"])
 

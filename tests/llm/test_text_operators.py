@@ -240,6 +240,18 @@ def test_tool_calls_are_linked_in_order(spark):
     assert schema_errors({"n": 0}, {"properties": {"n": {"type": "integer", "minimum": 1}}}) == ["$.n: out of range"]
 
 
+def test_odd_arguments_are_reported_and_fail_nothing(spark):
+    # Made-up arguments: a huge number, half a character, deep nesting.
+    odd = {"a": '{"n":' + "9" * 400 + "}", "b": '{"n":"\\ud800"}', "c": "[" * 100_000, "d": '{"n":null}', "e": '{"n":"x"}'}
+    calls = spark.createDataFrame([(1, k, 1, "t", v, None) for k, v in odd.items()],
+                                  "conv_id int, call_id string, turn int, name string, arguments string, parent_id string")
+    results = spark.createDataFrame([], "conv_id int, call_id string, turn int, content string")
+    schema = {"properties": {"n": {"type": ["integer", "null"]}}}
+    got = {r.call_id: r.errors for r in link_tool_calls(calls, results, {"t": schema}).collect()}
+    assert got == {"a": [], "b": ["$: not Unicode"], "c": ["$: nested too deeply"], "d": [], "e": ["$.n: not of type integer or null"]}
+    assert link_tool_calls(calls.limit(0), results, {}).count() == 0
+
+
 def test_pipeline_keeps_columns_between_stages(spark):
     import corpus_pipeline
 
