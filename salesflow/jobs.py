@@ -553,13 +553,30 @@ def etl_restart(spark: SparkSession, data_dir: str, run_time: dt.datetime | None
     return stores.ventas.read().drop("created_at", "updated_at")
 
 
+def _monthly_sales(spark: SparkSession, data_dir: str, name: str):
+    """A copy of the stored sales table in month folders, under the shared work folder."""
+    from salesflow.plans.monthly import MonthlySales
+    from salesflow.session import work_path
+
+    sales = MonthlySales(spark, work_path(spark, name))
+    sales.create(_loaded(spark, data_dir))
+    return sales
+
+
 def retention_purge(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """The sales table after deleting sales older than two years before ``as_of``."""
-    from salesflow.plans.maintenance import retention_purge as purge
+    sales = _monthly_sales(spark, data_dir, "retention_purge")
+    _log.info(sales.purge(as_of))
+    return sales.read()
 
-    stores = _stores(spark, data_dir, "retention_purge")
-    _log.info(purge(stores.ventas, as_of))
-    return stores.ventas.read()
+
+def report_totals_update(spark: SparkSession, data_dir: str, as_of: dt.date | str = "2026-01-01",
+                         run_time: dt.datetime | None = None) -> DataFrame:
+    """Stored report totals after the feed was merged into the sales table and old sales were purged."""
+    sales = _monthly_sales(spark, data_dir, "report_totals_update")
+    _merge_feed(spark, data_dir, sales, "report_totals_update", run_time)
+    _log.info(sales.purge(as_of))
+    return sales.totals()
 
 
 def repair_stored_sales(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
@@ -587,15 +604,17 @@ def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "tabla string, columnas int, filas bigint, filas_recreada bigint")
 
 
+def _merge_feed(spark: SparkSession, data_dir: str, sales, name: str, run_time: dt.datetime | None) -> None:
+    fitted, run_time = _fitted(spark, data_dir), _run_time(run_time)
+    sales.upsert(conform.conformed_rows(fitted), run_time)
+    _keep_turned_away(_stores(spark, data_dir, name).rejected, fitted, run_time)
+
+
 def incremental_upsert_load(spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None) -> DataFrame:
     """The sales table after merging the feed's conformed rows by sale key."""
-    from salesflow.plans.maintenance import incremental_upsert
-
-    stores = _stores(spark, data_dir, "incremental_upsert_load")
-    fitted, run_time = _fitted(spark, data_dir), _run_time(run_time)
-    incremental_upsert(stores.ventas, conform.conformed_rows(fitted), run_time)
-    _keep_turned_away(stores.rejected, fitted, run_time)
-    return stores.ventas.read()
+    sales = _monthly_sales(spark, data_dir, "incremental_upsert_load")
+    _merge_feed(spark, data_dir, sales, "incremental_upsert_load", run_time)
+    return sales.read()
 
 
 def month_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

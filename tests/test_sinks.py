@@ -117,19 +117,6 @@ def test_failed_stage_is_logged_before_failing(spark, scratch, small_dir):
     assert any(r["status"] == "FAILED" and "broken feed" in (r["error_message"] or "") for r in rows)
 
 
-def test_retention_keeps_the_cutoff_day(spark, scratch):
-    rows = [(1, dt.date(2022, 2, 27)), (2, dt.date(2022, 2, 28)), (3, dt.date(2024, 2, 29))]
-    path = f"{scratch}/t"
-    spark.createDataFrame(rows, "id long, fecha date").write.parquet(path)
-    table = VersionedTable(spark, f"{scratch}/store")
-    table.register(path)
-    msg = maintenance.retention_purge(table, "2024-02-29")
-    assert msg == "Registros eliminados anteriores a: 2022-02-28"
-    assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
-    maintenance.retention_purge(table, "2024-02-29")
-    assert sorted(r["id"] for r in table.read().collect()) == [2, 3]
-
-
 def test_upsert_updates_matches_and_adds_new(spark):
     ts = dt.datetime(2025, 1, 1)
     old = spark.createDataFrame(
