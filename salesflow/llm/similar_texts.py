@@ -13,9 +13,10 @@
    to a second search.
 4. Links between groups are resolved to connected components.
 
-The number of segments grows with the size of a set until ``SEGMENTS``. With all segments
-in use no link can be missed but for a set with several empty segments; beyond, two sets at
-the very threshold stay apart with a probability below 1e-10, as hash collisions might.
+No link is missed. A set has more segments than elements in which a similar one can differ,
+so some segments are the same in both. Only if all of those are empty do they give no key;
+a set with that many empty segments is also filed under its smallest hashes, of which two
+similar sets share at least one.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ from salesflow.llm.signature_tree import link_sets, similarity
 from salesflow.llm.text import read_documents
 from salesflow.session import stored
 
-SEGMENTS = 48
 # Documents and hashes of a block, about; a family beyond that gets more blocks.
 BLOCK_DOCUMENTS = 2000
 BLOCK_HASHES = 2_000_000
@@ -84,15 +84,15 @@ def segment_keys(hashes: np.ndarray, percent: int, ends: list[int]) -> np.ndarra
         if not n or not differing or b > band and 100 * n < percent * (ends[band] + 1):
             continue
         count = math.ceil(ends[b] * math.log(percent / 100) / math.log(0.4)) + 4
-        cuts = np.arange(1, min(count, SEGMENTS) + 1, dtype=np.float64) * (2.0 ** 64 / count)
-        at = np.searchsorted(hashes, np.minimum(cuts, 2.0 ** 64 - 2048).astype(np.uint64))
-        if count <= SEGMENTS:
-            at[-1] = n
+        cuts = np.arange(1, count, dtype=np.float64) * (2.0 ** 64 / count)
+        at = np.concatenate([[0], np.searchsorted(hashes, np.minimum(cuts, 2.0 ** 64 - 2048).astype(np.uint64)), [n]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes, dtype=np.uint64)])
-        starts = np.concatenate([np.zeros(1, at.dtype), at[:-1]])
-        filled = np.flatnonzero(at > starts)
-        tag = (filled + (b << 16)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        keys.append(_mixed(sums[at[filled]] - sums[starts[filled]] + tag))
+        filled = np.flatnonzero(np.diff(at))
+        tag = (filled + (b << 40)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        keys.append(_mixed(sums[at[filled + 1]] - sums[at[filled]] + tag))
+        if count - len(filled) >= count - differing:
+            # n - ceil(n * percent / 100) + 1 of the smallest.
+            keys.append(_mixed(hashes[:n * (100 - percent) // 100 + 1] ^ np.uint64(b + 1)))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

@@ -1,7 +1,10 @@
 """Mixing and grouping documents with odd ids, sources and texts."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from salesflow.llm import similar_texts
 from salesflow.llm.curriculum import mix_documents, plan_mix
 from salesflow.llm.similar_texts import one_of_each, only_likely
 
@@ -43,3 +46,21 @@ def test_likely_rows_hold_all_wanted_ones(spark):
     wanted = ids.where("id % 9 = 4")
     kept = only_likely(ids, wanted)
     assert kept.join(wanted, "id").count() == wanted.count() and kept.count() < 1.01 * wanted.count()
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_always_share_a_key(percent):
+    rng, ends = np.random.default_rng(percent), similar_texts.size_bands(percent)
+    for n in [*range(1, 40)] * 60 + [200, 700, 3000] * 20:
+        # As few elements in common as the limit allows.
+        size = int(rng.integers(n * percent // 100 + (n * percent % 100 > 0), n + 1))
+        both = -(-percent * (n + size) // (100 + percent))
+        if both > size:
+            continue
+        drawn = np.unique(rng.integers(0, 1 << 64, n + size - both, np.uint64))
+        drawn = rng.permutation(drawn)
+        a, b = np.sort(drawn[:n]), np.sort(np.concatenate([drawn[:both], drawn[n:]]))
+        if len(a) == len(b) == both:
+            continue
+        keys = [similar_texts.segment_keys(x, percent, ends) for x in (a, b)]
+        assert len(np.intersect1d(*keys)), (n, size, both)
