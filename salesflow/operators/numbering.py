@@ -23,12 +23,14 @@ _RECORD_BITS = 33
 
 def dense_number(df: DataFrame, order_col: str = "row_pos", out: str = "id", start: int | Column = 1,
                  partitions: int | None = None) -> DataFrame:
-    """Number rows ``start, start+1, ...`` in ``order_col`` order (ties broken arbitrarily)."""
+    """Number rows ``start, start+1, ...`` in ``order_col`` order (ties broken arbitrarily).
+
+    Without ``partitions``, adaptive execution joins neighbouring ranges to the size it aims at.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(max(1, n), order_col)
+        df.repartitionByRange(*([partitions] if partitions else []), order_col)
         .sortWithinPartitions(order_col)
         .withColumns({"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()})
         .checkpoint(eager=True)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions import report_key
+from salesflow.session import stored
 
 
 def _mean(total: str, count: str, scale: int, precision: int) -> Column:
@@ -80,13 +81,14 @@ def sales_by_region(df: DataFrame) -> DataFrame:
     """Per region group: sales, units, revenue, mean sale and distinct customers.
 
     Customers are compared under the same collation; null is not counted.
-    Rows are first aggregated per exact (region, customer) pair; regions and
+    Rows are first aggregated per exact (region, customer) pair and stored, so that
+    the sales are read once; regions and
     customers are then replaced by their group labels, so the final counts
     are hash aggregates over plain strings.
     """
-    pre = df.groupBy("region", "cliente_id").agg(
+    pre = stored(df.groupBy("region", "cliente_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("cantidad").alias("_u"), F.sum("total").alias("_s")
-    )
+    ), "region-customers")
     pre = labelled(labelled(pre, "region", "_rl"), "cliente_id", "_cl")
     out = pre.groupBy("_rl").agg(
         F.min("region").alias("region"),
@@ -241,7 +243,8 @@ def revenue_by_salesperson(df: DataFrame) -> DataFrame:
     distinct spelling; null salespeople form one group labelled null. The
     rank runs over the grouped result (one row per salesperson).
     """
-    pre = df.groupBy("vendedor", "cliente_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s"))
+    pre = stored(df.groupBy("vendedor", "cliente_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_s")),
+                 "salesperson-customers")
     pre = labelled(labelled(pre, "vendedor", "_vl"), "cliente_id", "_cl")
     out = pre.groupBy("_vl").agg(
         F.min("vendedor").alias("vendedor"),
