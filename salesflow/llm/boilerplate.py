@@ -1,8 +1,8 @@
 """Dropping lines that many pages of the same site share.
 
-A line's frequency is relative to its site: of the other pages of its host, the
-share that hold the line too. Menus, banners and footers exceed the
-ratio; text that a site prints once does not, however often other sites do.
+A line's frequency is relative to its site: the pages of its host that contain it, over all
+pages of the host. Menus, banners and footers exceed the ratio; text that a site prints
+once does not, however often other sites do.
 """
 
 from __future__ import annotations
@@ -34,11 +34,10 @@ def html_lines(html: Column) -> Column:
 
 def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "source", max_ratio: float = 0.05,
                     min_pages: int = 2, max_loss: float = 1.0) -> DataFrame:
-    """``df`` without the lines that more than ``max_ratio`` of their host's other pages hold too.
+    """``df`` without the lines that are on more than ``max_ratio`` of their host's pages.
 
-    The page itself does not count, so a line on one page is never repeated, and two pages
-    that share a line by chance do not make it a frame unless the site is small. A line
-    also has to be on ``min_pages`` pages.
+    A line also has to be on ``min_pages`` pages, so that one on a single page never counts
+    as repeated, however small the site.
     Lines are compared without outer white space; blank lines stay. Equal texts of
     a host count as one page.
 
@@ -64,7 +63,7 @@ def drop_site_lines(df: DataFrame, text_col: str = "text", host_col: str = "sour
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\r")) != ""), line_key))
     counts = (pages.select("host", "page", F.explode(keys).alias("line")).distinct()
               .groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= min_pages))
-    frames = (counts.join(totals, "host").where(F.col("found") - 1 > max_ratio * (F.col("pages") - 1))
+    frames = (counts.join(totals, "host").where(F.col("found") > max_ratio * F.col("pages"))
               .groupBy("host").agg(F.collect_list("line").alias("frame")))
     frames = stored(frames, "site-lines")
     if max_loss < 1:
