@@ -4,11 +4,13 @@ Two histograms describe a document: how often its language's commonest words
 occur, and how its characters spread over classes. Each is compared with the same
 histogram over all documents of that language by Jensen-Shannon distance. Junk such
 as tables, shouting, symbol noise or one word over and over is far from them.
+
+Which words are the commonest is learnt from the documents too, so any language has them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.text import let, read_documents, words
@@ -17,14 +19,6 @@ from salesflow.session import stored
 REPEAT_WINDOW = 8
 # Character classes besides lower-case letters, white space and all other characters.
 CHARACTER_CLASSES = {"symbol": r"[#*$%&|<>]", "upper case": r"\p{Lu}", "digit": r"\p{N}", "stop": r"[.,;:]"}
-# The commonest words of a language in running text, as they are written inside a sentence.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that"],
-    "es": ["de", "la", "que", "el", "en", "y", "a", "los"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un"],
-}
-
 
 def repeated_words(tokens: Column) -> Column:
     """Words inside windows of eight words that occur at least twice in the text."""
@@ -93,38 +87,54 @@ def shares(counts: Column) -> Column:
                lambda total: F.transform(counts, lambda n: n / F.greatest(total, F.lit(1.0))))
 
 
-def describe_texts(df: DataFrame, id_col: str, text_col: str, lang_col: str, common_words: dict[str, list[str]]) -> DataFrame:
+def _language(df: DataFrame, lang_col: str) -> Column:
+    return F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")).alias("language")
+
+
+def common_words(df: DataFrame, text_col: str = "text", lang_col: str = "lang", n_common: int = 8) -> DataFrame:
+    """``language, words``: for each language the ``n_common`` words that most of its texts contain.
+
+    A text counts once for a word, so one that repeats a word over and over does not make it
+    common. Of equally common words the first in order is taken. A null language is ``""``.
+    """
+    found = df.select(_language(df, lang_col), F.explode(F.array_distinct(words(F.col(f"`{text_col}`")))).alias("word"))
+    counts = found.groupBy("language", "word").agg(F.count("*").alias("n"))
+    # A bounded list from each range of words first, so that no task ranks a whole vocabulary.
+    for part in (F.pmod(F.xxhash64("word"), F.lit(1024)), F.lit(0)):
+        rank = F.row_number().over(Window.partitionBy("language", part).orderBy(F.desc("n"), "word"))
+        counts = counts.withColumn("rank", rank).where(F.col("rank") <= n_common).drop("rank")
+    return counts.groupBy("language").agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+
+def describe_texts(df: DataFrame, common: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """Counts and histograms of every text, in one pass over the texts.
 
-    ``common`` holds the counts of the language's common words and of all other
-    words; it is null for a language without such a list.
+    ``common`` lists the common words of each language. The column of that name holds their
+    counts and that of all other words; it is null for a language that is not listed.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    language = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit(""))
-    listed = sorted({w for ws in common_words.values() for w in ws})
-    lists = F.create_map(*[x for lang, ws in common_words.items() for x in (F.lit(lang), F.array(*map(F.lit, ws)))])
-    rows = df.select(F.col(f"`{id_col}`").alias("id"), language.alias("language"), text.alias("text"), words(text).alias("tokens"))
+    rows = df.select(F.col(f"`{id_col}`").alias("id"), _language(df, lang_col), text.alias("text")).join(common, "language", "left")
+    rows = rows.withColumnRenamed("words", "listed").withColumn("tokens", words(F.col("text")))
     rows = rows.withColumn("word_chars", F.length(F.array_join("tokens", "")))
     return rows.select(
         "id", "language", F.size("tokens").cast("long").alias("n_words"), F.col("word_chars").cast("long").alias("word_chars"),
         repeated_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("tokens")).alias("n_repeat_words"),
         class_counts(F.col("text"), F.col("word_chars")).alias("classes"),
-        let(let(F.filter("tokens", lambda w: w.isin(listed)), lambda ws: word_counts(ws, F.try_element_at(lists, F.col("language")))),
+        let(let(F.filter("tokens", lambda w: F.array_contains("listed", w)), lambda ws: word_counts(ws, F.col("listed"))),
             lambda c: F.concat(c, F.array(F.size("tokens") - F.aggregate(c, F.lit(0), lambda a, b: a + b)))).alias("common"))
 
 
-def language_references(described: DataFrame, common_words: dict[str, list[str]]) -> DataFrame:
+def language_references(described: DataFrame, n_common: int) -> DataFrame:
     """``language, class_share, common_share``: how a language looks over all its texts."""
     def total(column: str, n: int) -> Column:
         return shares(F.array(*[F.sum(F.get(column, F.lit(i))).cast("double") for i in range(n)]))
-    longest = max(map(len, common_words.values()), default=0) + 1
-    common = let(total("common", longest), lambda s: F.filter(s, lambda x: x.isNotNull()))
+    common = let(total("common", n_common + 1), lambda s: F.filter(s, lambda x: x.isNotNull()))
     return described.groupBy("language").agg(total("classes", len(CHARACTER_CLASSES) + 3).alias("class_share"), common.alias("common_share"))
 
 
 def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  common_words: dict[str, list[str]] = COMMON_WORDS, max_class_distance: float = 0.25,
+                  n_common: int = 8, max_class_distance: float = 0.25,
                   max_word_distance: float = 0.225, min_words: int = 20, min_words_for_common: int = 60,
                   max_repeated_percent: int = 30) -> DataFrame:
     """One row per input row with its counts, distances and verdict.
@@ -132,15 +142,17 @@ def judge_quality(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeated_percent`` of them in repeated windows. Other documents are kept
     if both distances are within their limits. The word histogram of a short text
-    says little, so it is left out below ``min_words_for_common`` words, and so it is
-    for a language without a list of common words. A null or empty text fails; rows
-    with a null language are compared with each other. An empty table gives no rows.
+    says little, so it is left out below ``min_words_for_common`` words. A null or empty
+    text fails; rows with a null language are compared with each other. An empty table
+    gives no rows.
 
-    The texts are read once; what is kept of them is a few numbers per document,
-    from which the references are summed up and to which they are joined.
+    The texts are read twice: for the ``n_common`` commonest words of each language, and
+    for a few numbers per document, from which the references are summed up and to which
+    they are joined.
     """
-    described = stored(describe_texts(df, id_col, text_col, lang_col, common_words), "described-texts")
-    references = stored(language_references(described, common_words), "language-references")
+    common = stored(common_words(df, text_col, lang_col, n_common), "common-words")
+    described = stored(describe_texts(df, common, id_col, text_col, lang_col), "described-texts")
+    references = stored(language_references(described, n_common), "language-references")
     enough = F.col("n_words") >= min_words_for_common
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     near = ((F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)

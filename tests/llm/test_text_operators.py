@@ -15,7 +15,7 @@ from salesflow.llm.byte_bpe import SPLIT_PATTERN, decode_ids, encode_texts, open
 from salesflow.llm.curriculum import mix_documents, plan_mix
 from salesflow.llm.fingerprints import fingerprint, likeness
 from salesflow.llm.licenses import TEMPLATES, scan_licenses
-from salesflow.llm.quality import judge_quality
+from salesflow.llm.quality import common_words, judge_quality
 from salesflow.llm.tool_calls import canonical, link_tool_calls, schema_errors
 from salesflow.llm.toxicity import fit_tagger, marginals, score_toxicity
 
@@ -111,6 +111,19 @@ def test_small_sites_lose_their_frames_and_keep_chance_repeats(spark):
     assert got["forty", 0] == "chance 0\ntext 0"
 
 
+def test_site_lines_match_a_plain_ratio(spark):
+    rng = random.Random(8)
+    pages = [(i, rng.choice("aab"), "\n".join(rng.choices([f"line {k * k // 9}" for k in range(30)], k=4) + [f"own {i}"])) for i in range(80)]
+    pages.append((80, *pages[0][1:]))
+    sites = {s: {t for _, of, t in pages if of == s} for s in "ab"}
+
+    def stays(site, line):
+        found = sum(line in t.split("\n") for t in sites[site])
+        return found < 2 or found / len(sites[site]) <= 0.1
+    got = {r.i: r.text for r in drop_site_lines(spark.createDataFrame(pages, "i int, source string, text string"), max_ratio=0.1).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if stays(s, x)) for i, s, t in pages}
+
+
 def test_sources_lose_rare_banners_but_not_copied_documents(spark):
     import corpus_pipeline
 
@@ -136,6 +149,17 @@ def test_quality_counts_match_a_plain_version(docs, empty):
     assert judge_quality(empty).count() == 0
 
 
+def test_any_language_has_common_words(spark):
+    # A made-up language, a text in it without its common words, and one that repeats a word.
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choices(["ka", "lo", "mi", *VOCABULARY], [9, 6, 3, *[0.3] * 60], k=100)), "xx") for i in range(80)]
+    rows += [(80, " ".join(rng.choices(VOCABULARY, k=100)), "xx"), (81, "again " * 500, "xx"), (82, None, "xx"), (83, "a b", None)]
+    df = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert {r.language: r.words for r in common_words(df, n_common=3).collect()} == {"xx": ["ka", "lo", "mi"], "": ["a", "b"]}
+    got = {r.doc_id: r for r in judge_quality(df, n_common=3, max_class_distance=1.0).collect()}
+    assert all(got[i].kept for i in range(80)) and not got[80].kept and got[80].word_distance > 0.4 and got[83].word_distance is None
+
+
 def test_bpe_agrees_with_tiktoken_and_comes_back(spark):
     codec = open_codec()
     ours = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
