@@ -116,21 +116,31 @@ def describe_sets(df: DataFrame, id_col: str, text_col: str, width: int, percent
     return rows.mapInArrow(describe, schema)
 
 
-def only_likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``id`` is not in ``wanted``.
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` with ``likely``: false only where ``id`` is certainly not in ``wanted``.
 
     The hashes of the wanted ids set bits in bitmaps, which go to every task: at most
-    ``MARKS`` bits, 16 MB, however many ids there are. Rows whose bit is not set are
-    certainly not wanted; the more ids, the more rows pass without being wanted.
+    ``MARKS`` bits, 16 MB, however many ids there are. The more ids, the more rows are
+    likely without being wanted.
     """
     mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
     marks = stored(wanted.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")), "marks")
     at = F.bitmap_bit_position(mark)
     byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    found = F.expr("shiftright(byte, bit) % 2 = 1")
-    return rows.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket").withColumns(
-        {"byte": byte, "bit": (at % 8).cast("int")}).where(found).select(rows.columns)
+    return rows.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(marks), "bucket", "left").withColumns(
+        {"byte": byte, "bit": (at % 8).cast("int")}).select(*rows.columns, F.expr("coalesce(shiftright(byte, bit) % 2 = 1, false)").alias("likely"))
+
+
+def only_likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``wanted``."""
+    return _marked(rows, wanted).where("likely").drop("likely")
+
+
+def without_ids(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` is not in the stored table ``dropped``; only those that may be in it are shuffled."""
+    marked = _marked(rows, dropped)
+    return marked.where("not likely").union(marked.where("likely").join(dropped, "id", "left_anti").select(marked.columns)).drop("likely")
 
 
 def _searched(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -171,7 +181,10 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = (described.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")))
     firsts = classes.select(F.col("first").alias("id"))
 
-    keyed = described.join(firsts, "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
+    # One document speaks for all with its set. The others are few, and their keys stay where they are.
+    known = described.where("id is not null")
+    copies = stored(known.select("id").join(firsts, "id", "left_anti").distinct(), "copies")
+    keyed = without_ids(known.select("id", "n_shingles", "keys"), copies).select("id", "n_shingles", F.explode("keys").alias("key"))
     by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A running minimum keeps one value per key, however many rows share it.
     meeting = keyed.select("id", "n_shingles", F.first("id").over(by_key).alias("family")).where("family != id").distinct()
@@ -227,8 +240,10 @@ def one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     Rows that repeat an id and its text are one document and leave one row. Rows without
     an id, which no group can name, are kept.
     """
-    kept = similar_groups(df, id_col, text_col, width, percent).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    once = df.where(F.col(f"`{id_col}`").isNotNull()).join(kept, id_col, "left_semi").select(df.columns)
+    groups = similar_groups(df, id_col, text_col, width, percent).select(F.col(f"`{id_col}`").alias("id"), "component_id")
+    dropped = groups.where("id is not null").groupBy("id").agg(F.max(F.col("id") == F.col("component_id")).alias("first")).where("not first")
+    rows = df.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), F.struct("*").alias("row"))
+    once = without_ids(rows, stored(dropped.select("id"), "similar-to-earlier")).select("row.*")
     repeated = stored(df.groupBy(id_col).agg(F.count("*").alias("rows")).where(F.col("rows") > 1).select(id_col), "repeated-ids")
     if not repeated.isEmpty():
         again = once.join(repeated, id_col, "left_semi").select(df.columns).dropDuplicates([id_col, text_col])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm import similar_texts
 from salesflow.llm.curriculum import mix_documents, plan_mix
-from salesflow.llm.similar_texts import one_of_each, only_likely
+from salesflow.llm.similar_texts import one_of_each, only_likely, without_ids
 
 
 def test_mix_is_sorted_by_the_positions_of_the_plan(spark):
@@ -46,6 +46,8 @@ def test_likely_rows_hold_all_wanted_ones(spark):
     wanted = ids.where("id % 9 = 4")
     kept = only_likely(ids, wanted)
     assert kept.join(wanted, "id").count() == wanted.count() and kept.count() < 1.01 * wanted.count()
+    rest = without_ids(ids.union(spark.sql("select cast(null as bigint)")), wanted)
+    assert rest.count() == 5001 - wanted.count() and rest.join(wanted, "id").count() == 0
 
 
 @pytest.mark.parametrize("percent", [50, 80, 90])
