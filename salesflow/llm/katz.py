@@ -5,12 +5,11 @@ probability goes to all other words in proportion to their own probability, so e
 distribution sums to one; so does the one over single words, with one share for all
 words that were never seen.
 
-Every pair of adjacent words is in the model. Words that make up less than ``share`` of all
-tokens have their pairs in common, as one class: such a word's probability after another
-is the class's there, times the word's own part of the class. No more than 1 / ``share``
-words can be above, however large the corpus, so those go to every task, and so do the
-pairs above the share. All other pairs are dealt by hash over slices of a bounded size.
-A text is first scored as if it had none of them; its pairs then go to their slices,
+Every pair of adjacent words is in the model with its own count. Words that make up at
+least ``share`` of all tokens go to every task, as do the most common pairs; there are no
+more than 1 / ``share`` such words, however large the corpus. All other pairs are dealt by
+hash over slices of a bounded size, and rarer words are looked up by joins.
+A text is first scored as if it had none of these pairs; they then go to their slices,
 packed, and come back as one correction for each text.
 """
 
@@ -18,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +30,39 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from salesflow.llm.text import read_documents
 from salesflow.session import stored
 
-SHARE = 1e-6
+SHARE = 1e-7
+# Pairs that make up this many times as much go to every task.
+HOT = 10
 # Tokens whose pairs make up a slice, about.
-SLICE_TOKENS = 4_000_000
+SLICE_TOKENS = 2_000_000
 # Texts whose pairs are packed together on their way to the slices.
 PACKED_TEXTS = 2000
+# Pairs that a task packs together for the slices, about.
+PACKED_PAIRS = 300_000
 # Counts above this are taken as they are.
 DISCOUNTED = 5
-END = 1
+END = -1
 
 
 def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words, A-Z in lower case, and of the end of the text."""
+    """Hashes of the words, A-Z in lower case, and of the end of the text; all are below 0."""
     words = (text or "").encode().lower().split()
-    return np.append(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64), END)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) | np.uint64(1 << 63)
+    return np.append(hashes.view(np.int64), END)
 
 
-def pair_codes(places: np.ndarray) -> np.ndarray:
-    """A number for each token with the one before, from their places among the frequent
-    words; a text begins after an end."""
-    return (np.roll(places, 1) << 32) | places
+def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number for each pair of words, given as places among the frequent words or else as hashes.
+
+    Two places make a number from 0 on, any other pair a hash below 0.
+    """
+    mixed = first * np.int64(0x2545F4914F6CDD1D) + second | np.int64(-1 << 63)
+    return np.where((first >= 0) & (second >= 0), first << 32 | second, mixed)
+
+
+def text_pairs(words: np.ndarray) -> np.ndarray:
+    """The code of each token with the one before; a text begins after an end."""
+    return pair_codes(np.roll(words, 1), words)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -61,11 +74,15 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
+def slice_of(numbers: np.ndarray, slices: int) -> np.ndarray:
+    of = ((numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(slices)
+    return of.astype(np.min_scalar_type(slices))
+
+
 def by_slice(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarray, bytes]]:
     """For each slice its number, where its pairs are, in order, and their packed differences."""
     order = np.argsort(pairs, kind="stable")
-    of = ((pairs[order].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(slices)
-    of = of.astype(np.min_scalar_type(slices))
+    of = slice_of(pairs[order], slices)
     order, of = order[again := np.argsort(of, kind="stable")], of[again]
     cuts = np.searchsorted(of, np.arange(slices + 1))
     for k in np.flatnonzero(np.diff(cuts)):
@@ -119,17 +136,18 @@ class Lookup:
         return at, self.keys[at] == keys
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        """Where the keys are; one past the last for those that are not there."""
+        """Where the keys are; those that are not there stay as they are."""
         at, known = self.find(keys)
-        return np.where(known, at, len(self.keys))
+        return np.where(known, at, keys)
 
 
 @dataclass
 class KatzModel:
-    """``words``: key; log_p, log_backoff, log_n and n of frequent words, then of the class of all others.
+    """``words``: key; log_p, log_backoff, log_n and n of frequent words.
 
-    ``hot`` has the counts of pairs above the share, ``pairs`` those of all pairs by slice;
-    ``discounts`` are theirs. ``table`` has the count ``n`` and ``log_p`` of every word;
+    ``hot`` has the counts of the most common pairs, ``pairs`` those of all pairs of frequent
+    words by slice, and of all others what they add to a score; ``discounts`` are theirs.
+    ``table`` has the count ``n`` and ``log_p`` of every word, and its ``log_backoff``;
     ``tokens`` and ``vocabulary`` are totals; ``log_unseen`` is shared by all words not in the table.
     """
 
@@ -164,33 +182,63 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+COUNTED = "slice int, pairs binary, n binary, first binary, second binary, times binary, ends binary"
+
+
 def count_pairs(texts: DataFrame, frequent: Lookup, slices: int) -> DataFrame:
-    """``slice, pairs, n``: all pairs of adjacent tokens and their counts, packed in one row for each slice."""
+    """All pairs of adjacent tokens and their counts, packed in one row for each slice.
+
+    ``pairs, n`` are those of two frequent words; ``first, second, times`` have a rarer one.
+    All pairs that end in the same rare word are in the same slice, which so knows how
+    often the word occurs: ``ends``, 0 for frequent ones.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-    schema = "slice int, pairs binary, n binary"
+    names = ["slice", "pairs", "n", "first", "second", "times", "ends"]
+
+    def row(k: int, *packed: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *[pa.array([x], pa.binary()) for x in packed]], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pair_codes(shared.value.places(token_hashes(t.as_py()))) for t in batch.column(0)]
-            pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+            found = [shared.value.places(token_hashes(t.as_py())) for t in batch.column(0)]
+            first, second = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([np.roll(f, 1) for f in found], found))
+            codes = pair_codes(first, second)
+            pairs, n = np.unique(codes[codes >= 0], return_counts=True)
             for k, at, packed in by_slice(pairs, slices):
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed]), pa.array([pack(n[at])])], names=["slice", "pairs", "n"])
+                yield row(k, packed, pack(n[at]), b"", b"", b"", b"")
+            first, second = first[codes < 0], second[codes < 0]
+            _, at, n = np.unique(codes[codes < 0], return_index=True, return_counts=True)
+            first, second = first[at], second[at]
+            of = slice_of(np.where(second < 0, second, first), slices)
+            order = np.argsort(of, kind="stable")
+            cuts = np.searchsorted(of[order], np.arange(slices + 1))
+            for k in np.flatnonzero(np.diff(cuts)):
+                at = order[cuts[k]:cuts[k + 1]]
+                yield row(int(k), b"", b"", pack(first[at]), pack(second[at]), pack(n[at]), b"")
 
     def add_up(table: pa.Table) -> pa.Table:
         pairs, at = np.unique(np.concatenate([np.cumsum(unpack(x)) for x in table["pairs"]]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([unpack(x) for x in table["n"]]))
-        return pa.table({"slice": table["slice"][:1], "pairs": [pack(np.diff(pairs, prepend=0))], "n": [pack(n)]})
+        first, second, n, times = (np.concatenate([unpack(x) for x in table[c]]) for c in ("first", "second", "n", "times"))
+        n = np.bincount(at, n, len(pairs))
+        _, one, at = np.unique(pair_codes(first, second), return_index=True, return_inverse=True)
+        first, second, times = first[one], second[one], np.bincount(at, times, len(one))
+        _, at = np.unique(second, return_inverse=True)
+        ends = np.where(second < 0, np.bincount(at, times)[at], 0)
+        return pa.Table.from_batches([row(table["slice"][0].as_py(), pack(np.diff(pairs, prepend=0)), *map(pack, (n, first, second, times, ends)))])
+
+    return texts.mapInArrow(count, COUNTED).groupBy("slice").applyInArrow(add_up, COUNTED)
 
-    return texts.mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema)
 
+def _of_pairs(pairs: DataFrame, columns: str, schema: str, make) -> DataFrame:
+    """A table of what ``make`` gives for the given columns of each slice."""
+    names = columns.split()
 
-def _of_pairs(pairs: DataFrame, schema: str, make) -> DataFrame:
-    """A table of what ``make`` gives for the pairs and counts of each slice."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, n in zip(batch["pairs"], batch["n"]):
-                yield pa.RecordBatch.from_pydict(make(np.cumsum(unpack(codes)), unpack(n)))
-    return pairs.mapInArrow(each, schema)
+            for row in zip(*batch.columns):
+                found = make(*[np.cumsum(unpack(x)) if c == "pairs" else unpack(x) for c, x in zip(names, row)])
+                yield from [pa.RecordBatch.from_pydict(found)] if isinstance(found, dict) else found
+    return pairs.select(*names).mapInArrow(each, schema)
 
 
 def fit_katz(df: DataFrame, text_col: str = "text", share: float = SHARE) -> KatzModel:
@@ -199,40 +247,86 @@ def fit_katz(df: DataFrame, text_col: str = "text", share: float = SHARE) -> Kat
     counts = stored(count_tokens(texts), "word-counts")
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # One more than all tokens, so that something is always left for unseen words.
-    p = _discounted(F.col("n"), discounts(_having(counts))) / (total + 1)
-    table = counts.select("word", "n", p.alias("p"))
+    of_words = discounts(_having(counts))
+    table = counts.select("word", "n", (_discounted(F.col("n"), of_words) / (total + 1)).alias("p"))
     unseen = 1 - (table.agg(F.sum("p")).first()[0] or 0.0)
     words = Lookup.of(table.where(F.col("n") >= share * total), "word", "n", "p")
     n, p = words.values.T
-    n, p = np.append(n, total - n.sum()), np.append(p, unseen + (table.where(F.col("n") < share * total).agg(F.sum("p")).first()[0] or 0.0))
 
     slices = total // SLICE_TOKENS + 1
     pairs = stored(count_pairs(texts, words, slices), "pair-counts")
 
-    def frequencies(_, n):
+    def frequencies(n, times):
+        n = np.concatenate([n, times])
         r, k = np.unique(n[n <= DISCOUNTED + 1], return_counts=True)
         return {"r": r, "k": k}
-    having = _of_pairs(pairs, "r long, k long", frequencies).groupBy("r").agg(F.sum("k").alias("k")).collect()
-    by = np.array([*discounts({x["r"]: x["k"] for x in having}), 1.0])
-
-    def successors(pairs, n):
-        first = pairs >> 32
-        known = np.unique(first)
-        return {"first": known, "after": np.bincount(first, discounted(n, by))[known], "alone": np.bincount(first, p[pairs & 0xFFFFFFFF])[known]}
-    sums = Lookup.of(_of_pairs(pairs, "first long, after double, alone double", successors).groupBy("first").agg(
-        F.sum("after").alias("after"), F.sum("alone").alias("alone")), "first", "after", "alone")
-    after, alone = np.zeros((2, len(n)))
-    after[sums.keys], alone[sums.keys] = sums.values.T
+    having = _of_pairs(pairs, "n times", "r long, k long", frequencies).groupBy("r").agg(F.sum("k").alias("k")).collect()
+    by, by_word = np.array([*discounts({x["r"]: x["k"] for x in having}), 1.0]), np.array([*of_words, 1.0])
+
+    def alone(second, ends):
+        """The probabilities of the second words by themselves."""
+        return np.where(second < 0, discounted(np.maximum(ends, 1), by_word) / (total + 1), np.append(p, 0)[np.maximum(second, -1)])
+
+    def successors(pairs, n, first, second, times, ends):
+        known, at = np.unique(np.concatenate([pairs >> 32, first]), return_inverse=True)
+        n, own = np.concatenate([n, times]), np.concatenate([p[pairs & 0xFFFFFFFF], alone(second, ends)])
+        return {"first": known} | {c: np.bincount(at, x, len(known)) for c, x in (("n", n), ("after", discounted(n, by)), ("alone", own))}
+    sums = _of_pairs(pairs, "pairs n first second times ends", "first long, n double, after double, alone double", successors).groupBy("first").agg(
+        *[F.sum(c).alias(c) for c in ("n", "after", "alone")])
     # What a word's successors leave, over what they leave as single words. Where every
     # word is a successor there is nothing to back off to, and they share all.
-    every = alone > 1 - 1e-12
-    of = np.where(every, after, n + 1)
-    backoff = np.where(every, 1, (1 - after / of) / np.where(every, 1, 1 - alone))
-    values = np.column_stack([np.log10(p), np.log10(backoff), np.log10(of), n])
-
-    hot = _of_pairs(pairs, "pair long, n long", lambda pairs, n: {"pair": pairs[n >= share * total], "n": n[n >= share * total]})
-    return KatzModel(Lookup(words.keys, values), Lookup.of(hot, "pair", "n"), pairs, slices, by,
-                     table.select("word", "n", F.log10("p").alias("log_p")), total, vocabulary, float(np.log10(unseen)))
+    every = F.col("alone") > 1 - 1e-12
+    sums = sums.withColumn("of", F.when(every, F.col("after")).otherwise(F.col("n") + 1))
+    backoff = F.when(every, 1.0).otherwise((1 - F.col("after") / F.col("of")) / (1 - F.col("alone")))
+    sums = stored(sums.select("first", F.log10("of").alias("log_n"), F.log10(backoff).alias("log_backoff")), "word-backoffs")
+    rare = sums.where("first < 0")
+    log_backoff, log_n = Lookup.of(sums.where("first >= 0"), "first", "log_backoff", "log_n").values.T
+    words = Lookup(words.keys, np.column_stack([np.log10(p), log_backoff, log_n, n]))
+
+    def after_frequent(first, second, times, ends):
+        """What the pairs of a frequent and a rare word add, packed."""
+        one = first >= 0
+        first, second = first[one], second[one]
+        gain = np.log10(discounted(times[one], by)) - np.log10(alone(second, ends[one])) - log_n[first] - log_backoff[first]
+        return pack_gains(pair_codes(first, second), gain, slices)
+
+    def after_rare(first, second, times, ends):
+        """The same after a rare word, whose own part is still missing."""
+        one = first < 0
+        first, second = first[one], second[one]
+        return {"pair": pair_codes(first, second), "first": first, "gain": np.log10(discounted(times[one], by)) - np.log10(alone(second, ends[one]))}
+    columns = "first second times ends"
+    others = _of_pairs(pairs, columns, "pair long, first long, gain double", after_rare).join(rare, "first").select(
+        "pair", (F.col("gain") - F.col("log_n") - F.col("log_backoff")).alias("gain"))
+    others = _packed(others, slices).union(_of_pairs(pairs, columns, GAINS, after_frequent))
+
+    least = HOT * share * total
+    hot = _of_pairs(pairs, "pairs n", "pair long, n long", lambda pairs, n: {"pair": pairs[n >= least], "n": n[n >= least]})
+    table = table.join(rare.select(F.col("first").alias("word"), "log_backoff"), "word", "left")
+    return KatzModel(words, Lookup.of(hot, "pair", "n"), pairs.select("slice", "pairs", "n").unionByName(others, allowMissingColumns=True),
+                     slices, by, table.select("word", "n", F.log10("p").alias("log_p"), "log_backoff"), total, vocabulary, float(np.log10(unseen)))
+
+
+GAINS = "slice int, pairs binary, gains binary"
+
+
+def pack_gains(pairs: np.ndarray, gain: np.ndarray, slices: int) -> Iterator[pa.RecordBatch]:
+    for k, at, packed in by_slice(pairs, slices):
+        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([packed]), pa.array([gain[at].tobytes()])], names=["slice", "pairs", "gains"])
+
+
+def _packed(gains: DataFrame, slices: int) -> DataFrame:
+    """``slice, pairs, gains`` from a row for each pair."""
+    def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append(batch)
+                rows += len(batch)
+            if waiting and (batch is None or rows >= PACKED_PAIRS):
+                yield from pack_gains(*[np.concatenate([b.column(c).to_numpy() for b in waiting]) for c in (0, 1)], slices)
+                waiting, rows = [], 0
+    return gains.mapInArrow(pack_all, GAINS)
 
 
 def score_texts(df: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -248,7 +342,7 @@ def score_texts(df: DataFrame, model: KatzModel, id_col: str = "doc_id", text_co
     alone = _single_words(rows, model, smooth).join(model.table, "word", "left").select(
         "id", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), times).otherwise(0)).alias("n_known"),
         (F.col("base_score") + times * (F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1)) - F.lit(smooth))).alias("base_score"),
-        (F.col("score") + times * F.coalesce("log_p", F.lit(model.log_unseen))).alias("score"))
+        (F.col("score") + times * (F.coalesce("log_p", F.lit(model.log_unseen)) + F.coalesce("log_backoff", F.lit(0.0)))).alias("score"))
     return alone.unionByName(_pair_gains(rows, model), allowMissingColumns=True).groupBy("id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]).withColumnRenamed("id", id_col)
 
@@ -267,10 +361,10 @@ def _single_words(rows: DataFrame, model: KatzModel, smooth: float) -> DataFrame
             for i, text in enumerate(batch.column(1)):
                 tokens = token_hashes(text.as_py())
                 at = words.places(tokens)
-                known, pairs = at < len(words.keys), pair_codes(at)
+                known, pairs = at >= 0, text_pairs(at)
                 place, seen = hot.find(pairs)
-                # Every token comes once before and once after another. The table adds the rare words' own probability.
-                own = log_backoff[at].sum() + log_p[at[known]].sum()
+                # Every token comes once before and once after another. The table adds the same for rare words.
+                own = log_backoff[at[known]].sum() + log_p[at[known]].sum()
                 if seen.any():
                     own += gain(pairs[seen], hot.values[place[seen], 0], words, by).sum()
                 word, n = np.unique(tokens[~known], return_counts=True)
@@ -305,7 +399,7 @@ def _pair_gains(rows: DataFrame, model: KatzModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hot, _ = shared.value
         for batch in (b.slice(at, PACKED_TEXTS) for b in batches for at in range(0, len(b), PACKED_TEXTS)):
-            found = [pair_codes(words.places(token_hashes(t.as_py()))) for t in batch.column(1)]
+            found = [text_pairs(words.places(token_hashes(t.as_py()))) for t in batch.column(1)]
             # Only brings answers together: each has its own ids.
             name = xxhash.xxh3_64_intdigest(repr(batch.column(0).to_pylist()).encode()) >> 1
             owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
@@ -320,14 +414,17 @@ def _pair_gains(rows: DataFrame, model: KatzModel) -> DataFrame:
 
     def answer(questions: pa.Table, counts: pa.Table) -> pa.Table:
         words, _, by = shared.value
-        known = Lookup(*[np.concatenate([np.zeros(0, np.int64), *parts]) for parts in (
-            [np.cumsum(unpack(x)) for x in counts["pairs"]], [unpack(x) for x in counts["n"]])])
+        codes = [np.cumsum(unpack(x)) for x in counts["pairs"]]
+        gains = [gain(x, unpack(n), words, by) if n.is_valid else np.frombuffer(own.as_buffer()) for x, n, own in zip(codes, counts["n"], counts["gains"])]
+        codes, gains = (np.concatenate([np.zeros(0, kind), *parts]) for kind, parts in ((np.int64, codes), (float, gains)))
+        order = np.argsort(codes)
+        known = Lookup(codes[order], gains[order])
         sums = []
         for packed, texts, own in zip(questions["pairs"], questions["texts"], questions["ids"]):
             pairs = np.cumsum(unpack(packed))
             at, seen = known.find(pairs)
             value = np.zeros(len(pairs))
-            value[seen] = gain(pairs[seen], known.values[at[seen]], words, by)
+            value[seen] = known.values[at[seen]]
             sums.append(np.bincount(unpack(texts), value, len(own.values)))
         return pa.table({"pack": questions["pack"], "ids": questions["ids"], "sums": pa.array(sums, pa.list_(pa.float64()))})
 

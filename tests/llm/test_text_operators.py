@@ -208,27 +208,25 @@ def test_katz_probabilities_sum_to_one_and_make_up_the_scores(docs, monkeypatch,
     model = katz.fit_katz(docs, share=share)
     own = {r.word: 10 ** r.log_p for r in model.table.collect()}
     assert np.isclose(sum(own.values()) + 10 ** model.log_unseen, 1)
-    log_p, log_backoff, log_n, _ = model.words.values.T
-    count = {}
-    for r in model.pairs.toArrow().to_batches():
-        for codes, n in zip(r["pairs"], r["n"]):
-            count |= dict(zip(np.cumsum(katz.unpack(codes)).tolist(), katz.unpack(n).tolist()))
-
-    def after(h, w):
-        n = count.get(h << 32 | w)
-        return n * model.discounts[min(n, 6) - 1] / 10 ** log_n[h] if n else 10 ** (log_backoff[h] + log_p[w])
-    classes = len(log_p)
-    assert (classes < len(own)) == (share > 0.01) and model.slices > 1
-    for h in range(classes):
-        assert np.isclose(sum(after(h, w) for w in range(classes)), 1)
+    assert (len(model.words.keys) < len(own)) == (share > 0.01) and model.slices > 1
+    # Every pair has its own count, whether its words are frequent or not.
+    texts = {r.doc_id: katz.token_hashes(r.text).tolist() for r in docs.collect()}
+    count = Counter(pair for t in texts.values() for pair in zip([t[-1], *t], t))
+    by = [*katz.discounts(Counter(count.values())), 1.0]
+    assert np.allclose(by, model.discounts)
+    after = {}
+    for h in own:
+        seen = {w: n * by[min(n, 6) - 1] for w in own if (n := count[h, w])}
+        left, every = 1 - sum(own[w] for w in seen), sum(own[w] for w in seen) > 1 - 1e-12
+        of = sum(seen.values()) if every else sum(count[h, w] for w in seen) + 1
+        backoff = 1 if every else (1 - sum(seen.values()) / of) / left
+        after |= {(h, w): seen[w] / of if w in seen else backoff * own[w] for w in own}
+        assert np.isclose(sum(after[h, w] for w in own) + backoff * 10 ** model.log_unseen, 1)
 
     scores = {r.doc_id: r for r in katz.score_texts(docs, model).collect()}
-    for r in docs.collect():
-        tokens = katz.token_hashes(r.text)
-        at = model.words.places(tokens)
-        expected = sum(np.log10(after(int(h), int(w)) * (own[t] / 10 ** log_p[w] if w == classes - 1 else 1))
-                       for h, w, t in zip(np.roll(at, 1), at, tokens))
-        assert np.isclose(scores[r.doc_id].score, expected) and scores[r.doc_id].n_known == len(tokens)
+    for doc_id, t in texts.items():
+        expected = sum(np.log10(after[pair]) for pair in zip([t[-1], *t], t))
+        assert np.isclose(scores[doc_id].score, expected) and scores[doc_id].n_known == len(t)
 
 
 def test_katz_model_of_nothing_knows_nothing(docs, empty):
