@@ -32,7 +32,7 @@ from salesflow.operators.profile import file_day
 from salesflow.operators.validation import is_valid, payload, reason_text
 from salesflow.plans.clean import CLEAN_COLUMNS
 from salesflow.schemas import DEDUPE_KEY, RAW_FEED_SCHEMA
-from salesflow.session import exists
+from salesflow.session import exists, stored
 
 DEFAULT_LATENESS_DAYS = 30
 
@@ -88,7 +88,8 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
                   options: CleaningOptions = INTENDED, lateness_days: int = DEFAULT_LATENESS_DAYS) -> None:
     """Clean one micro-batch and write its outputs idempotently."""
     spark = batch.sparkSession
-    prepared = prepare_feed(batch, options).persist()
+    prepared = prepare_feed(batch, options)
+    firsts = new_firsts = None
     try:
         firsts = prepared.groupBy(*DEDUPE_KEY).agg(F.min("row_pos").alias("row_pos")).withColumn(
             MONTH_KEY, _month_key()
@@ -97,6 +98,8 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
         months = [r[0] for r in firsts.select(MONTH_KEY).distinct().collect()]
         new_firsts = _anti_join_keys(firsts, _seen_keys(spark, layout, batch_id, months)).persist()
         kept = prepared.join(new_firsts.select("row_pos"), "row_pos", "left_semi").withColumn("_valid", is_valid())
+        # All outputs come from these rows, so they are found once.
+        kept = stored(kept, "stream-batch")
         clean = kept.where("_valid").withColumn("fecha", F.col("fecha").cast("date"))
         clean.select(*CLEAN_COLUMNS, "source_file").write.mode("overwrite").parquet(
             f"{layout.part('clean')}/batch={batch_id}"
@@ -120,10 +123,10 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
         new_firsts.select(*DEDUPE_KEY, MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
             f"{layout.part('keys')}/batch={batch_id}"
         )
-        new_firsts.unpersist()
-        firsts.unpersist()
     finally:
-        prepared.unpersist()
+        for keys in (new_firsts, firsts):
+            if keys is not None:
+                keys.unpersist()
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, layout: FeedStreamLayout, glob: str = "*.parquet",
