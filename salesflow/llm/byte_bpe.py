@@ -30,7 +30,9 @@ from salesflow.llm.text import read_documents
 # How the vocabulary's texts are split: English contractions, then letters, digits or
 # other signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+# Texts whose ids a task holds at once.
+ENCODED_TEXTS = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -143,19 +145,22 @@ def encode_texts(df: DataFrame, codec: BytePairCodec, text_col: str = "text", id
     """
     spread = df.sparkSession.sparkContext.broadcast(codec)
     rest = [c for c in (df.columns if keep is None else keep) if c != ids_col]
+    # A text that is kept is sent once.
+    sent = text_col in rest and dict(df.dtypes)[text_col] == "string"
+    at = rest.index(text_col) if sent else len(rest)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_one = spread.value.encode
-        for batch in batches:
+        for batch in (b.slice(first, ENCODED_TEXTS) for b in batches for first in range(0, len(b), ENCODED_TEXTS)):
             ids, ends = array("i"), [0]
-            for text in batch.column(len(rest)):
+            for text in batch.column(at):
                 ids.extend(encode_one(text.as_py() or ""))
                 ends.append(len(ids))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*rest, ids_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(rest)], lists], names=[*rest, ids_col])
 
-    rows = df.select(*[F.col(f"`{c}`") for c in rest], F.col(f"`{text_col}`").cast("string").alias("_text"))
-    schema = StructType([*rows.schema.fields[:-1], StructField(ids_col, ArrayType(IntegerType()))])
+    rows = df.select(*[F.col(f"`{c}`") for c in rest], *([] if sent else [F.col(f"`{text_col}`").cast("string").alias("_text")]))
+    schema = StructType([*rows.schema.fields[:len(rest)], StructField(ids_col, ArrayType(IntegerType()))])
     return rows.mapInArrow(encode, schema)
 
 

@@ -234,6 +234,14 @@ def test_katz_model_of_nothing_knows_nothing(docs, empty):
     assert katz.score_texts(docs.limit(1), model).first().n_known == 0 and katz.score_texts(empty, model).count() == 0
 
 
+def test_a_kept_text_is_sent_once_to_be_encoded(docs):
+    codec = open_codec()
+    encoded = encode_texts(docs, codec)
+    assert "_text" not in encoded._jdf.queryExecution().analyzed().toString()
+    got = {r.doc_id: (r.text, r.token_ids) for r in encoded.collect()}
+    assert got == {r.doc_id: (r.text, codec.encode(r.text or "")) for r in docs.collect()}
+
+
 def test_licences_are_found_where_they_stand(spark):
     header = TEMPLATES["GPL-3.0 header"]
     changed = header.replace("either version 3", "at your choice version 3")
