@@ -17,3 +17,9 @@ def test_joined_ranges_keep_the_order(spark):
             assert numbered.where(F.col("id") != F.col("row_pos") / 3 + 5).isEmpty()
     finally:
         spark.conf.set(key, used)
+
+
+def test_numbered_rows_are_read_from_stored_columns(spark):
+    numbered = dense_number(spark.range(20).select(F.col("id").alias("row_pos"), F.lit("x").alias("text")))
+    plan = numbered.select("id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" in plan and "LogicalRDD" not in plan and "text" not in plan.split("Relation")[0]
