@@ -1,9 +1,8 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from salesflow.functions.dates import (
-    canonical_date_text,
+    date_parts,
     epoch_millis,
-    split_canonical,
     timestamp_from_parts,
     within_year_range,
 )
@@ -11,14 +10,13 @@ from salesflow.functions.numbers import decimal_text_value, finite, round_cents_
 from salesflow.functions.text import null_tokens_to_null, report_key, strip_ws, title_case
 
 __all__ = [
-    "canonical_date_text",
+    "date_parts",
     "decimal_text_value",
     "epoch_millis",
     "finite",
     "null_tokens_to_null",
     "report_key",
     "round_cents_half_even",
-    "split_canonical",
     "strip_ws",
     "timestamp_from_parts",
     "title_case",

@@ -121,6 +121,11 @@ def test_dates(spark, text, day_first, month_first):
     assert cleaning.parse_dates(df, day_first=False).first()["fecha"] == month_first
 
 
+def test_date_text_is_matched_once(spark, capsys):
+    cleaning.parse_dates(one_col(spark, ["2024-01-02"]), "v").explain()
+    assert capsys.readouterr().out.count("regexp_replace(") == 1
+
+
 def test_epoch_millis_reads_wall_time_as_utc(spark):
     df = spark.createDataFrame([(D(2024, 1, 2, 3, 4, 5, 678000),)], "t timestamp_ntz")
     assert df.select(epoch_millis("t").alias("m")).first()["m"] == 1704164645678
