@@ -27,10 +27,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.cleaning import INTENDED, CleaningOptions, prepare_feed
+from salesflow.operators.cleaning import INTENDED, CleaningOptions
 from salesflow.operators.profile import file_day
-from salesflow.operators.validation import is_valid, payload, reason_text
-from salesflow.plans.clean import CLEAN_COLUMNS
+from salesflow.operators.validation import payload, reason_text
+from salesflow.plans.clean import CLEAN_COLUMNS, sale_groups
 from salesflow.schemas import DEDUPE_KEY, RAW_FEED_SCHEMA
 from salesflow.session import exists, stored
 
@@ -74,9 +74,7 @@ def _seen_keys(spark: SparkSession, layout: FeedStreamLayout, batch_id: int, mon
     return seen.drop("batch")
 
 
-def _anti_join_keys(rows: DataFrame, seen: DataFrame | None, key=DEDUPE_KEY) -> DataFrame:
-    if seen is None:
-        return rows
+def _anti_join_keys(rows: DataFrame, seen: DataFrame, key=DEDUPE_KEY) -> DataFrame:
     r, s = rows.alias("r"), seen.alias("s")
     cond = F.col(f"r.{MONTH_KEY}") == F.col(f"s.{MONTH_KEY}")
     for k in key:
@@ -88,45 +86,34 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
                   options: CleaningOptions = INTENDED, lateness_days: int = DEFAULT_LATENESS_DAYS) -> None:
     """Clean one micro-batch and write its outputs idempotently."""
     spark = batch.sparkSession
-    prepared = prepare_feed(batch, options)
-    firsts = new_firsts = None
-    try:
-        firsts = prepared.groupBy(*DEDUPE_KEY).agg(F.min("row_pos").alias("row_pos")).withColumn(
-            MONTH_KEY, _month_key()
-        ).persist()
-        # The months of one batch are bounded by the feed's calendar span.
-        months = [r[0] for r in firsts.select(MONTH_KEY).distinct().collect()]
-        new_firsts = _anti_join_keys(firsts, _seen_keys(spark, layout, batch_id, months)).persist()
-        kept = prepared.join(new_firsts.select("row_pos"), "row_pos", "left_semi").withColumn("_valid", is_valid())
-        # All outputs come from these rows, so they are found once.
-        kept = stored(kept, "stream-batch")
-        clean = kept.where("_valid").withColumn("fecha", F.col("fecha").cast("date"))
-        clean.select(*CLEAN_COLUMNS, "source_file").write.mode("overwrite").parquet(
-            f"{layout.part('clean')}/batch={batch_id}"
-        )
-        rejects = kept.where(~F.col("_valid")).select(
-            "row_pos", payload(kept.columns).alias("raw_data"), reason_text().alias("rejection_reason")
-        )
-        rejects.write.mode("overwrite").parquet(f"{layout.part('rejects')}/batch={batch_id}")
-        # A row is late only when its file's day is known and more than the bound after it.
-        late = F.coalesce(F.datediff(file_day(), F.col("fecha")) > lateness_days, F.lit(False))
-        monthly = clean.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
-            F.count_if(~late).alias("total_transacciones"),
-            F.sum(F.when(~late, F.col("total"))).alias("total_ventas"),
-            F.count_if(late).alias("tardias"),
-        )
-        monthly.write.mode("overwrite").parquet(f"{layout.part('monthly')}/batch={batch_id}")
-        codes = rejects.select(F.explode(F.split("rejection_reason", ", ")).alias("codigo"))
-        codes.groupBy("codigo").agg(F.count(F.lit(1)).alias("filas")).write.mode("overwrite").parquet(
-            f"{layout.part('reject_codes')}/batch={batch_id}"
-        )
-        new_firsts.select(*DEDUPE_KEY, MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(
-            f"{layout.part('keys')}/batch={batch_id}"
-        )
-    finally:
-        for keys in (new_firsts, firsts):
-            if keys is not None:
-                keys.unpersist()
+    # All outputs come from the first row of each group of repeated sales, so these are found once.
+    firsts = stored(sale_groups(batch, options, with_flags=False).withColumn(MONTH_KEY, _month_key()), "stream-batch")
+    # The months of one batch are bounded by the feed's calendar span.
+    months = [r[0] for r in firsts.select(MONTH_KEY).distinct().collect()]
+    seen = _seen_keys(spark, layout, batch_id, months)
+    kept = firsts if seen is None else stored(_anti_join_keys(firsts, seen), "stream-batch")
+    clean = kept.where("_valid").withColumn("fecha", F.col("fecha").cast("date"))
+    clean.select(*CLEAN_COLUMNS, "source_file").write.mode("overwrite").parquet(
+        f"{layout.part('clean')}/batch={batch_id}"
+    )
+    rejects = kept.where(~F.col("_valid")).select(
+        "row_pos", payload(kept.columns).alias("raw_data"), reason_text().alias("rejection_reason")
+    )
+    rejects.write.mode("overwrite").parquet(f"{layout.part('rejects')}/batch={batch_id}")
+    # A row is late only when its file's day is known and more than the bound after it.
+    late = F.coalesce(F.datediff(file_day(), F.col("fecha")) > lateness_days, F.lit(False))
+    monthly = clean.groupBy(F.year("fecha").alias("anio"), F.month("fecha").alias("mes")).agg(
+        F.count_if(~late).alias("total_transacciones"),
+        F.sum(F.when(~late, F.col("total"))).alias("total_ventas"),
+        F.count_if(late).alias("tardias"),
+    )
+    monthly.write.mode("overwrite").parquet(f"{layout.part('monthly')}/batch={batch_id}")
+    codes = rejects.select(F.explode(F.split("rejection_reason", ", ")).alias("codigo"))
+    codes.groupBy("codigo").agg(F.count(F.lit(1)).alias("filas")).write.mode("overwrite").parquet(
+        f"{layout.part('reject_codes')}/batch={batch_id}"
+    )
+    keys = kept.select(*DEDUPE_KEY, MONTH_KEY)
+    keys.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(f"{layout.part('keys')}/batch={batch_id}")
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, layout: FeedStreamLayout, glob: str = "*.parquet",
