@@ -112,7 +112,8 @@ def process_batch(batch: DataFrame, batch_id: int, layout: FeedStreamLayout,
     codes.groupBy("codigo").agg(F.count(F.lit(1)).alias("filas")).write.mode("overwrite").parquet(
         f"{layout.part('reject_codes')}/batch={batch_id}"
     )
-    keys = kept.select(*DEDUPE_KEY, MONTH_KEY)
+    # Rows of a month are brought together first, so that not every task writes a file for every month.
+    keys = kept.select(*DEDUPE_KEY, MONTH_KEY).hint("rebalance", F.col(MONTH_KEY))
     keys.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(f"{layout.part('keys')}/batch={batch_id}")
 
 

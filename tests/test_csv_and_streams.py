@@ -126,6 +126,15 @@ def test_stream_ingest_equals_batch_job_across_batches_and_restarts(spark, scrat
     assert stream_counts == batch_counts
 
 
+def test_keys_of_a_month_are_written_together(spark, scratch, small_dir):
+    source, layout = os.path.join(scratch, "in"), FeedStreamLayout(os.path.join(scratch, "out"))
+    tables.read_feed(spark, small_dir).repartition(3).write.parquet(source)
+    start_feed_stream(spark, source, layout).awaitTermination()
+    keys = spark.read.parquet(layout.part("keys"))
+    files = keys.select("mes_clave", F.input_file_name().alias("file")).distinct()
+    assert files.count() == files.select("mes_clave").distinct().count()
+
+
 def test_replayed_batch_is_idempotent(spark, scratch, small_dir):
     from salesflow.streaming.feed_stream import process_batch
 
