@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +42,19 @@ def let(value: Column, body) -> Column:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+def lengths(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, or the items of each list; 0 for null."""
+    of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return pc.fill_null(of(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``most`` bytes of text, or items of lists, so that long ones take no more memory than short ones."""
+    for batch in batches:
+        ends = np.cumsum(lengths(batch.column(column)))
+        cuts = np.flatnonzero(np.diff(ends // most, prepend=0, append=-1))
+        for first, last in zip([0, *cuts], cuts):
+            if last > first:
+                yield batch.slice(first, last - first)

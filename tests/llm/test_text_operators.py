@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from salesflow.llm.curriculum import mix_documents, plan_mix
 from salesflow.llm.fingerprints import fingerprint, likeness
 from salesflow.llm.licenses import TEMPLATES, scan_licenses
 from salesflow.llm.quality import common_words, judge_quality
+from salesflow.llm.text import small_batches
 from salesflow.llm.tool_calls import canonical, link_tool_calls, schema_errors
 from salesflow.llm.toxicity import fit_tagger, marginals, score_toxicity
 
@@ -242,6 +244,20 @@ def test_a_kept_text_is_sent_once_to_be_encoded(docs):
     assert got == {r.doc_id: (r.text, codec.encode(r.text or "")) for r in docs.collect()}
 
 
+def test_short_pieces_are_merged_side_by_side_as_by_themselves():
+    codec, rng = open_codec(), random.Random(6)
+    for n in (2, 3, 9, 32):
+        pieces = ["".join(rng.choices("aetin sr", k=n)).encode() for _ in range(200)]
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in codec.merge_short(pieces)] == [codec.merge(p) for p in pieces]
+
+
+def test_batches_hold_few_long_texts():
+    texts = ["x" * 60, None, "y" * 60, "", "z" * 500, "é" * 10, "w"]
+    batch = pa.record_batch([pa.array(range(7)), pa.array(texts)], names=["id", "text"])
+    parts = [b.column(1).to_pylist() for b in small_batches(iter([batch, batch.slice(0, 0)]), 1, 100)]
+    assert sum(parts, []) == texts and len(parts) > 2 and all(sum(len((t or "").encode()) for t in p[1:]) <= 100 for p in parts)
+
+
 def test_licences_are_found_where_they_stand(spark):
     header = TEMPLATES["GPL-3.0 header"]
     changed = header.replace("either version 3", "at your choice version 3")
