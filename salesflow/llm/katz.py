@@ -27,16 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from salesflow.llm.text import read_documents
+from salesflow.llm.text import lengths, read_documents, small_batches
 from salesflow.session import stored
 
 SHARE = 1e-7
 # Pairs that make up this many times as much go to every task.
 HOT = 10
 # Tokens whose pairs make up a slice, about.
-SLICE_TOKENS = 2_000_000
-# Texts whose pairs are packed together on their way to the slices.
-PACKED_TEXTS = 2000
+SLICE_TOKENS = 1_000_000
+# Bytes of the texts that a task looks at together, about; their pairs are packed together on their way to the slices.
+TEXT_BYTES = 5_000_000
 # Pairs that a task packs together for the slices, about.
 PACKED_PAIRS = 300_000
 # Counts above this are taken as they are.
@@ -44,11 +44,38 @@ DISCOUNTED = 5
 END = -1
 
 
+@dataclass
+class Tokens:
+    """The tokens of some texts: their words, A-Z in lower case, and an end after each text.
+
+    ``distinct`` has a hash below 0 for each different one, ``at`` the place there of every
+    token, text after text, and ``owner`` the number of its text; there are ``texts`` of them.
+    """
+
+    distinct: np.ndarray
+    at: np.ndarray
+    owner: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words = lists.flatten()
+        # White space at the ends of a text leaves empty words there.
+        filled = lengths(words) > 0
+        owner = np.repeat(np.arange(len(texts)), lengths(lists))[filled]
+        words = words.dictionary_encode()
+        found = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)) | np.uint64(1 << 63)
+        ends = np.searchsorted(owner, np.arange(len(texts)), "right")
+        return cls(np.append(hashes.view(np.int64), END), np.insert(words.indices.to_numpy()[filled].astype(np.int64), ends, len(found)),
+                   np.insert(owner, ends, np.arange(len(texts))), len(texts))
+
+
 def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the words, A-Z in lower case, and of the end of the text; all are below 0."""
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) | np.uint64(1 << 63)
-    return np.append(hashes.view(np.int64), END)
+    """The tokens of one text as hashes."""
+    tokens = Tokens.of(pa.array([text], pa.string()))
+    return tokens.distinct[tokens.at]
 
 
 def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -61,7 +88,7 @@ def pair_codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def text_pairs(words: np.ndarray) -> np.ndarray:
-    """The code of each token with the one before; a text begins after an end."""
+    """The code of each token with the one before; a text begins after an end, the first one after the last."""
     return pair_codes(np.roll(words, 1), words)
 
 
@@ -176,9 +203,10 @@ def discounted(n: np.ndarray, by: np.ndarray) -> np.ndarray:
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``word, n``: occurrences of every token, counted within each task first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, n = np.unique(np.concatenate([token_hashes(t.as_py()) for t in batch.column(0)] or [np.zeros(0, np.int64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
+        for batch in small_batches(batches, 0, TEXT_BYTES):
+            tokens = Tokens.of(batch.column(0))
+            n = np.bincount(tokens.at, minlength=len(tokens.distinct))
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.distinct[n > 0]), pa.array(n[n > 0])], names=["word", "n"])
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -199,9 +227,10 @@ def count_pairs(texts: DataFrame, frequent: Lookup, slices: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *[pa.array([x], pa.binary()) for x in packed]], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, PACKED_TEXTS) for b in batches for at in range(0, len(b), PACKED_TEXTS)):
-            found = [shared.value.places(token_hashes(t.as_py())) for t in batch.column(0)]
-            first, second = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ([np.roll(f, 1) for f in found], found))
+        for batch in small_batches(batches, 0, TEXT_BYTES):
+            tokens = Tokens.of(batch.column(0))
+            second = shared.value.places(tokens.distinct)[tokens.at]
+            first = np.roll(second, 1)
             codes = pair_codes(first, second)
             pairs, n = np.unique(codes[codes >= 0], return_counts=True)
             for k, at, packed in by_slice(pairs, slices):
@@ -226,7 +255,8 @@ def count_pairs(texts: DataFrame, frequent: Lookup, slices: int) -> DataFrame:
         ends = np.where(second < 0, np.bincount(at, times)[at], 0)
         return pa.Table.from_batches([row(table["slice"][0].as_py(), pack(np.diff(pairs, prepend=0)), *map(pack, (n, first, second, times, ends)))])
 
-    return texts.mapInArrow(count, COUNTED).groupBy("slice").applyInArrow(add_up, COUNTED)
+    # Each slice has a partition, and so a file, of its own: a task never reads several at once.
+    return texts.mapInArrow(count, COUNTED).repartitionById(slices, F.col("slice")).groupBy("slice").applyInArrow(add_up, COUNTED)
 
 
 def _of_pairs(pairs: DataFrame, columns: str, schema: str, make) -> DataFrame:
@@ -356,30 +386,25 @@ def _single_words(rows: DataFrame, model: KatzModel, smooth: float) -> DataFrame
         words, hot, by = shared.value
         log_p, log_backoff, _, count = words.values.T
         log_count = np.log10(count + 0.1) - smooth
-        for batch in batches:
-            owner, rare, times, sums = [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                tokens = token_hashes(text.as_py())
-                at = words.places(tokens)
-                known, pairs = at >= 0, text_pairs(at)
-                place, seen = hot.find(pairs)
-                # Every token comes once before and once after another. The table adds the same for rare words.
-                own = log_backoff[at[known]].sum() + log_p[at[known]].sum()
-                if seen.any():
-                    own += gain(pairs[seen], hot.values[place[seen], 0], words, by).sum()
-                word, n = np.unique(tokens[~known], return_counts=True)
-                sums.append((len(tokens), known.sum(), log_count[at[known]].sum(), own))
-                owner.append(np.full(len(word), i))
-                rare.append(word)
-                times.append(n)
-            k, sums = len(sums), np.array(sums, float).reshape(-1, 4)
-            owner = np.concatenate([np.arange(k), *owner]).astype(np.int64)
+        for batch in small_batches(batches, 1, TEXT_BYTES):
+            tokens = Tokens.of(batch.column(1))
+            k, owner, at = tokens.texts, tokens.owner, words.places(tokens.distinct)[tokens.at]
+            known, pairs = at >= 0, text_pairs(at)
+            place, seen = hot.find(pairs)
+            # Every token comes once before and once after another. The table adds the same for rare words.
+            own = np.bincount(owner[known], (log_backoff + log_p)[at[known]], k) + np.bincount(
+                owner[seen], gain(pairs[seen], hot.values[place[seen], 0], words, by) if seen.any() else None, k)
+            sums = np.column_stack([np.bincount(owner, minlength=k), np.bincount(owner[known], minlength=k),
+                                    np.bincount(owner[known], log_count[at[known]], k), own])
+            # One number for each rare word of a text.
+            rare, times = np.unique(owner[~known] * len(tokens.distinct) + tokens.at[~known], return_counts=True)
+            owner, rare = np.append(np.arange(k), rare // len(tokens.distinct)), tokens.distinct[rare % len(tokens.distinct)]
             own = np.arange(len(owner)) < k
             padded = np.concatenate([sums, np.zeros((len(owner) - k, 4))])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner)),
-                pa.array(np.concatenate([np.zeros(k, np.int64), *rare]), mask=own),
-                pa.array(np.concatenate([np.zeros(k, np.int64), *times])),
+                pa.array(np.append(np.zeros(k, np.int64), rare), mask=own),
+                pa.array(np.append(np.zeros(k, np.int64), times)),
                 *[pa.array(padded[:, c].astype(np.int64)) for c in (0, 1)], *[pa.array(padded[:, c]) for c in (2, 3)]],
                 names=names)
 
@@ -398,12 +423,11 @@ def _pair_gains(rows: DataFrame, model: KatzModel) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, hot, _ = shared.value
-        for batch in (b.slice(at, PACKED_TEXTS) for b in batches for at in range(0, len(b), PACKED_TEXTS)):
-            found = [text_pairs(words.places(token_hashes(t.as_py()))) for t in batch.column(1)]
+        for batch in small_batches(batches, 1, TEXT_BYTES):
+            tokens = Tokens.of(batch.column(1))
+            owner, pairs = tokens.owner, text_pairs(words.places(tokens.distinct)[tokens.at])
             # Only brings answers together: each has its own ids.
             name = xxhash.xxh3_64_intdigest(repr(batch.column(0).to_pylist()).encode()) >> 1
-            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            pairs = np.concatenate([np.zeros(0, np.int64), *found])
             rest = ~hot.find(pairs)[1]
             owner, pairs = owner[rest], pairs[rest]
             for k, at, packed in by_slice(pairs, slices):

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+import xxhash
 from pyspark.sql import functions as F
 
 from salesflow.llm import katz, similar_texts
@@ -231,6 +232,13 @@ def test_katz_probabilities_sum_to_one_and_make_up_the_scores(docs, monkeypatch,
         assert np.isclose(scores[doc_id].score, expected) and scores[doc_id].n_known == len(t)
 
 
+def test_tokens_of_many_texts_are_those_of_each():
+    texts = ["A b  a", None, "", " \t\n", "\x1cÉ x\x0bB\x0c", "b\u00a0c ÉA é\x00"]
+    tokens = katz.Tokens.of(pa.array(texts))
+    words = [[xxhash.xxh3_64_intdigest(w) | 1 << 63 for w in (t or "").encode().lower().split()] for t in texts]
+    assert [tokens.distinct[tokens.at[tokens.owner == i]].tolist() for i in range(6)] == [[w - (1 << 64) for w in own] + [katz.END] for own in words]
+
+
 def test_katz_model_of_nothing_knows_nothing(docs, empty):
     model = katz.fit_katz(empty)
     assert katz.score_texts(docs.limit(1), model).first().n_known == 0 and katz.score_texts(empty, model).count() == 0
