@@ -24,6 +24,8 @@ from salesflow.session import stored
 SCHEDULES = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
 # Parts of a source's stream whose positions are written down.
 CELLS = 1024
+# Rows of the table of these positions that may go to every task, some 64 bytes each.
+SENT_CELLS = 500_000
 
 
 def _source_key(source: Column) -> Column:
@@ -150,11 +152,12 @@ def mix_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     whole each time; rows that repeat an id come together. An empty table gives an
     empty table.
 
-    Texts are shuffled once, to be sorted. Each finds its positions by the place of its id
+    Texts are shuffled once, to be sorted, unless there are hundreds of sources. Each finds its positions by the place of its id
     in its source's stream: between the first and the last text of a cell, texts are as
     far apart as their places.
     """
     cells = stream_cells(df, id_col, text_col, source_col, schedules=schedules, budget=budget, max_repeats=max_repeats)
+    cells = F.broadcast(cells) if cells.count() <= SENT_CELLS else cells
     place = _place(F.col(f"`{id_col}`"))
     rows = df.where(F.regexp_like(F.col(f"`{text_col}`"), F.lit(WORD))).select(
         F.struct("*").alias("row"), _source_key(F.col(f"`{source_col}`")).alias("key"), place.alias("place"), _slice(place, CELLS).alias("cell"))

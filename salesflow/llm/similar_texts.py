@@ -3,8 +3,9 @@
 1. Every text becomes the set of hashes of its runs of ``width`` words. Documents with
    equal sets are one from here on.
 2. Sets are cut into segments by ranges of the hash. Two similar sets differ in few
-   elements, so some segment is the same in both; equal segments bring sets together in
-   families, named by their smallest id.
+   elements, so some segments are the same in both; equal segments bring sets together in
+   families, named by their smallest id. A set that has fewer in common with all others
+   than any similar one would share is left out, and its text stays where it is.
 3. Each family is searched with signature trees (``signature_tree``). A large family is
    dealt over blocks, each with the family's first member, its hub. Members similar to
    the hub are one group. What else could link members of different blocks must involve
@@ -29,7 +30,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from salesflow.llm.components import components
 from salesflow.llm.signature_tree import link_sets, similarity
@@ -76,7 +77,12 @@ def size_bands(percent: int, largest: int = 1 << 40) -> list[int]:
 
 def segment_keys(hashes: np.ndarray, percent: int, ends: list[int]) -> np.ndarray:
     """Hashes of the segments of a set, for its range of sizes and for the next if it has similar sets there."""
-    keys, n = [], len(hashes)
+    return counted_keys(hashes, percent, ends)[0]
+
+
+def counted_keys(hashes: np.ndarray, percent: int, ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a set, and for each how many of its range any similar set there shares at least."""
+    keys, least, n = [], [], len(hashes)
     band = int(np.searchsorted(ends, n)) if n else 0
     for b in (band, band + 1):
         # Different sets of at most ends[b] elements differ in one element at least.
@@ -93,25 +99,29 @@ def segment_keys(hashes: np.ndarray, percent: int, ends: list[int]) -> np.ndarra
         if count - len(filled) >= count - differing:
             # n - ceil(n * percent / 100) + 1 of the smallest.
             keys.append(_mixed(hashes[:n * (100 - percent) // 100 + 1] ^ np.uint64(b + 1)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        # A similar set has at most ``most`` elements, and every element in which the two differ changes one segment.
+        most = min(ends[b], 100 * n // percent)
+        shared = max(1, len(filled) - (n + most) * (100 - percent) // (100 + percent))
+        least.append(np.full(sum(map(len, keys)) - sum(map(len, least)), shared, np.int32))
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int32), *least])
 
 
 def describe_sets(df: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
-    """``id, n_shingles, set_a, set_b, keys`` of every text; set_a and set_b tell sets apart."""
+    """``id, n_shingles, set_a, set_b, keys, least`` of every text; set_a and set_b tell sets apart."""
     rows = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     schema = StructType([StructField("id", rows.schema["id"].dataType), *[StructField(c, LongType()) for c in ("n_shingles", "set_a", "set_b")],
-                         StructField("keys", ArrayType(LongType()))])
+                         StructField("keys", ArrayType(LongType())), StructField("least", ArrayType(IntegerType()))])
     ends = size_bands(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), width) for t in batch.column(1)]
-            keys = [segment_keys(s, percent, ends) for s in sets]
-            at = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+            keys, least = zip(*[counted_keys(s, percent, ends) for s in sets]) if sets else ((), ())
+            at = pa.array(np.cumsum([0, *map(len, keys)], dtype=np.int32))
+            flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64), np.concatenate([np.zeros(0, np.int32), *least])
             marks = np.array([[len(s), s.sum(dtype=np.uint64), _mixed(s).sum(dtype=np.uint64)] for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(marks[:, k]) for k in range(3)],
-                                              pa.ListArray.from_arrays(pa.array(at), pa.array(flat))], names=schema.names)
+                                              *[pa.ListArray.from_arrays(at, pa.array(x)) for x in flat]], names=schema.names)
 
     return rows.mapInArrow(describe, schema)
 
@@ -143,6 +153,27 @@ def without_ids(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return marked.where("not likely").union(marked.where("likely").join(dropped, "id", "left_anti").select(marked.columns)).drop("likely")
 
 
+def meeting_sets(keyed: DataFrame) -> DataFrame:
+    """``family, id``: the sets that may be similar to others, in families named by an id.
+
+    ``keyed`` has a row ``id, key, least`` for each key. Most sets share a few keys by
+    chance, but each has its ``least`` in common with any similar one, so a set that
+    shares fewer with all others has none. A set also leaves the families that hold less
+    than half of its least number: two similar sets then still meet in one.
+    """
+    # The smallest and the largest id are one value each, however many rows share a key.
+    by_key = Window.partitionBy("key")
+    met = keyed.select("id", "least", F.min("id").over(by_key).alias("family"), F.max("id").over(by_key).alias("last")).where(
+        "family != last").groupBy("id", "family").agg(F.sum(1 / F.col("least")).alias("part"))
+    own, by_id = F.col("family") == F.col("id"), Window.partitionBy("id")
+    rising = by_id.orderBy(own, "part", "family").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Shares are sums of fractions, so the limits leave room for rounding.
+    met = met.select("id", "family", F.sum("part").over(by_id).alias("all"), F.sum("part").over(rising).alias("left")).where(
+        (F.col("all") > 0.999) & (own | (F.col("left") > 0.499)))
+    met = stored(met.select("family", "id"), "families")
+    return met.join(met.groupBy("family").agg(F.count("*").alias("sets")).where("sets > 1").select("family"), "family").where("family != id")
+
+
 def _searched(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Searches each block of ``members(family, block, side, id)``.
 
@@ -184,11 +215,10 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # One document speaks for all with its set. The others are few, and their keys stay where they are.
     known = described.where("id is not null")
     copies = stored(known.select("id").join(firsts, "id", "left_anti").distinct(), "copies")
-    keyed = without_ids(known.select("id", "n_shingles", "keys"), copies).select("id", "n_shingles", F.explode("keys").alias("key"))
-    by_key = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A running minimum keeps one value per key, however many rows share it.
-    meeting = keyed.select("id", "n_shingles", F.first("id").over(by_key).alias("family")).where("family != id").distinct()
-    meeting = stored(meeting, "families")
+    keyed = without_ids(known.select("id", "keys", "least"), copies).select("id", F.inline(F.arrays_zip("keys", "least")).alias("key", "least"))
+    meeting = meeting_sets(keyed)
+    meeting = stored(meeting.join(only_likely(known.select("id", "n_shingles"), meeting).groupBy("id").agg(
+        F.max("n_shingles").alias("n_shingles")), "id"), "members")
     sizes = meeting.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_HASHES)).cast("int").alias("blocks"))
     spread = meeting.join(sizes, "family").select("family", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id")

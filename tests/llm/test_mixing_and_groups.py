@@ -23,6 +23,17 @@ def test_mix_is_sorted_by_the_positions_of_the_plan(spark):
     assert all(abs(left[i].pop(0) - position) < 0.03 for i, (position, _) in zip(mixed, plan))
 
 
+def test_texts_are_only_shuffled_to_be_sorted(spark):
+    rows = [(i, f"w{i} w", "abc"[i % 3]) for i in range(30)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = mix_documents(spark.createDataFrame(rows, "doc_id int, text string, source string"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_mix_with_a_source_without_words_and_repeated_ids(spark):
     rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "d", "x"), (2, "", "empty"), (3, None, "empty"), (None, "e f", None)]
     df = spark.createDataFrame(rows, "doc_id int, text string, source string")
@@ -66,3 +77,26 @@ def test_similar_sets_always_share_a_key(percent):
             continue
         keys = [similar_texts.segment_keys(x, percent, ends) for x in (a, b)]
         assert len(np.intersect1d(*keys)), (n, size, both)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_only_sets_that_share_enough_keys_meet(spark, percent):
+    rng, ends, rows = np.random.default_rng(percent), similar_texts.size_bands(percent), []
+    common = rng.integers(0, 1 << 64, 40, np.uint64)
+    pairs = [(n, int(rng.integers(-(-n * percent // 100), n + 1))) for n in [*range(12, 60)] * 3 + [300, 700, 2000] * 5]
+    for k, (n, size) in enumerate(pairs):
+        both = min(size, -(-percent * (n + size) // (100 + percent)))
+        drawn = rng.permutation(np.unique(rng.integers(0, 1 << 64, n + size - both, np.uint64)))
+        for i, own in enumerate((drawn[:n], np.concatenate([drawn[:both], drawn[n:]]))):
+            keys, least = similar_texts.counted_keys(np.sort(own), percent, ends)
+            rows += [(2 * k + i, int(x), int(y)) for x, y in zip(keys.view(np.int64), least)]
+    # Large sets that have only a few elements in common with each other; half is so few that some meet by chance.
+    for k in range(50):
+        own = np.unique(np.concatenate([common, rng.integers(0, 1 << 64, 1500, np.uint64)]))
+        keys, least = similar_texts.counted_keys(own, percent, ends)
+        rows += [(10_000 + k, int(x), int(y)) for x, y in zip(keys.view(np.int64), least)]
+    families = {}
+    for family, i in similar_texts.meeting_sets(spark.createDataFrame(rows, "id long, key long, least int")).select("family", "id").collect():
+        families.setdefault(i, {i}).add(family)
+    assert all(families.get(2 * k, {2 * k}) & families.get(2 * k + 1, {2 * k + 1}) for k in range(len(pairs)))
+    assert percent == 50 or not any(i >= 10_000 for i in families)
